@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.model import AP, AR
 from ledgerflow.operators import aging as aging_ops
-from ledgerflow.operators import balances, intake, netting
+from ledgerflow.operators import balances, intake, netting, notices, quality, reports
 from ledgerflow.sources.ledger_io import read_ledger, read_table
 
 # Default valuation date: the close of the books the jobs are usually run on.
@@ -233,3 +233,132 @@ def intake_accepted_rows(
 def intake_rejected(spark: SparkSession, location: str) -> DataFrame:
     """Rejected submissions with the first rule each fails."""
     return intake.rejected(_decided(spark, location)[1])
+
+
+# ---------------------------------------------------------------- notices
+
+def ar_overdue_reminders(
+    spark: SparkSession, location: str, today: dt.date = VALUATION_DATE
+) -> DataFrame:
+    """One reminder row per overdue sales invoice."""
+    return notices.overdue_reminders(read_ledger(spark, location), today)
+
+
+def ar_reminder_html(
+    spark: SparkSession, location: str, today: dt.date = VALUATION_DATE
+) -> DataFrame:
+    """An escaped HTML reminder body per overdue sales invoice."""
+    return notices.render_reminders(notices.overdue_reminders(read_ledger(spark, location), today))
+
+
+def ap_due_soon(
+    spark: SparkSession, location: str, today: dt.date = VALUATION_DATE, days: int = 5
+) -> DataFrame:
+    """Open purchase invoices falling due in the next ``days`` days."""
+    return notices.due_soon(read_ledger(spark, location), today, days)
+
+
+def ap_due_digest(
+    spark: SparkSession, location: str, today: dt.date = VALUATION_DATE, days: int = 5
+) -> DataFrame:
+    """The due-soon list folded into one HTML table with counts and total."""
+    return notices.render_digest(notices.due_soon(read_ledger(spark, location), today, days))
+
+
+# ---------------------------------------------------------------- quality and reports
+
+def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Every violation of the declared table constraints."""
+    return quality.violations(read_ledger(spark, location))
+
+
+def constraint_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Violations counted per table, rule and column."""
+    return quality.violation_summary(quality.violations(read_ledger(spark, location)))
+
+
+def status_mismatch(spark: SparkSession, location: str, today: dt.date = VALUATION_DATE) -> DataFrame:
+    """Invoices whose stored status disagrees with their payments."""
+    return reports.status_mismatch(read_ledger(spark, location), today)
+
+
+def overpaid_invoices(spark: SparkSession, location: str, today: dt.date = VALUATION_DATE) -> DataFrame:
+    """Invoices paid beyond their total on either side."""
+    return reports.overpaid_invoices(read_ledger(spark, location), today)
+
+
+def ar_aging_summary(
+    spark: SparkSession, location: str, report_date: dt.date = REPORT_DATE
+) -> DataFrame:
+    """Customer-by-bucket receivable summary as of a date."""
+    return reports.aging_summary(read_ledger(spark, location), AR, report_date)
+
+
+def ap_aging_summary(
+    spark: SparkSession, location: str, report_date: dt.date = REPORT_DATE
+) -> DataFrame:
+    """Supplier-by-bucket payable summary as of a date."""
+    return reports.aging_summary(read_ledger(spark, location), AP, report_date)
+
+
+def aging_bucket_totals(spark: SparkSession, location: str, today: dt.date = VALUATION_DATE) -> DataFrame:
+    """Count and balance per side and aging bucket."""
+    return reports.bucket_totals(read_ledger(spark, location), today)
+
+
+def credit_limit_exposure(
+    spark: SparkSession, location: str, today: dt.date = VALUATION_DATE
+) -> DataFrame:
+    """Open and overdue receivables against each customer's credit limit."""
+    return reports.credit_limit_exposure(read_ledger(spark, location), today)
+
+
+def net_position_by_tax_code(spark: SparkSession, location: str) -> DataFrame:
+    """Receivable minus payable of each company on both sides, by tax code."""
+    return reports.net_position_by_tax_code(read_ledger(spark, location))
+
+
+# Default range of the month-end history: the calendar year before the valuation date.
+HISTORY_FROM = dt.date(2025, 7, 1)
+HISTORY_TO = dt.date(2026, 6, 1)
+
+
+def ar_month_end_balances(
+    spark: SparkSession,
+    location: str,
+    from_month: dt.date = HISTORY_FROM,
+    to_month: dt.date = HISTORY_TO,
+) -> DataFrame:
+    """Each customer's open and 90+ day receivables at every month end in a range."""
+    return reports.month_end_balances(read_ledger(spark, location), from_month, to_month)
+
+
+def top_overdue_customers(
+    spark: SparkSession, location: str, today: dt.date = VALUATION_DATE, k: int = 20
+) -> DataFrame:
+    """The k customers with the largest overdue receivables."""
+    return reports.top_overdue_customers(read_ledger(spark, location), today, k)
+
+
+def monthly_cash_flow(spark: SparkSession, location: str) -> DataFrame:
+    """Receipts and disbursements per month and payment method."""
+    return reports.monthly_cash_flow(read_ledger(spark, location))
+
+
+def netting_history(spark: SparkSession, location: str) -> DataFrame:
+    """Past netting runs audited from stored payments."""
+    return reports.netting_history(read_ledger(spark, location))
+
+
+def overdue_days_quantiles(
+    spark: SparkSession, location: str, today: dt.date = VALUATION_DATE
+) -> DataFrame:
+    """Approximate quantiles of days overdue per side."""
+    return reports.overdue_days_quantiles(read_ledger(spark, location), today)
+
+
+def overdue_customers_approx(
+    spark: SparkSession, location: str, today: dt.date = VALUATION_DATE
+) -> DataFrame:
+    """Approximate distinct partners per side and overdue bucket."""
+    return reports.overdue_partners_approx(read_ledger(spark, location), today)
