@@ -61,9 +61,15 @@ def paid_totals(payments: DataFrame, up_to: dt.date | None = None) -> DataFrame:
 
 
 def invoice_balances(
-    ledger: Ledger, side: Side, up_to: dt.date | None, invoice_cols: list[str]
+    ledger: Ledger,
+    side: Side,
+    up_to: dt.date | None,
+    invoice_cols: list[str],
+    paid: DataFrame | None = None,
 ) -> DataFrame:
-    """Live invoices of live partners with partner code and name, paid and remaining amounts."""
+    """Live invoices of live partners with partner code and name, paid and remaining
+    amounts.  ``paid`` (invoice_id, paid_amount) replaces the totals taken from the
+    payment table, for callers that maintain them incrementally."""
     partners = live(ledger.partners(side)).select(
         side.partner_id,
         side.partner_code,
@@ -73,7 +79,8 @@ def invoice_balances(
     if up_to is not None:
         invoices = invoices.filter(F.col("invoice_date") <= date_lit(up_to))
     invoices = invoices.select(*invoice_cols)
-    paid = paid_totals(ledger.payments(side), up_to)
+    if paid is None:
+        paid = paid_totals(ledger.payments(side), up_to)
     return (
         invoices.join(partners, side.partner_id, "inner")
         .join(paid, "invoice_id", "left")
@@ -109,7 +116,9 @@ def _classify(df: DataFrame, today: Column) -> DataFrame:
     )
 
 
-def aging(ledger: Ledger, side: Side, today: dt.date) -> DataFrame:
+def aging(
+    ledger: Ledger, side: Side, today: dt.date, paid: DataFrame | None = None
+) -> DataFrame:
     """Live aging of one side at ``today``; payments of any date count."""
     cols = [
         "invoice_id",
@@ -121,7 +130,7 @@ def aging(ledger: Ledger, side: Side, today: dt.date) -> DataFrame:
         "status",
         "is_deleted",
     ]
-    df = invoice_balances(ledger, side, None, cols)
+    df = invoice_balances(ledger, side, None, cols, paid)
     return _classify(df, date_lit(today)).select(*aging_columns(side))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.model import AP, AR
 from ledgerflow.operators import aging as aging_ops
-from ledgerflow.operators import balances, intake, netting, notices, quality, reports
+from ledgerflow.operators import balances, delay_model, intake, netting, notices, quality, reports
 from ledgerflow.sources.ledger_io import read_ledger, read_table
 
 # Default valuation date: the close of the books the jobs are usually run on.
@@ -362,3 +362,8 @@ def overdue_customers_approx(
 ) -> DataFrame:
     """Approximate distinct partners per side and overdue bucket."""
     return reports.overdue_partners_approx(read_ledger(spark, location), today)
+
+
+def payment_delay_model(spark: SparkSession, location: str, today: dt.date = VALUATION_DATE) -> DataFrame:
+    """Expected payment date of every open sales invoice, learned from settled ones."""
+    return delay_model.payment_delay_forecast(read_ledger(spark, location), today)

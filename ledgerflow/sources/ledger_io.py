@@ -72,6 +72,25 @@ def read_ledger(spark: SparkSession, location: str, fmt: str = "parquet") -> Led
     return Ledger(**{name: read_table(spark, location, name, fmt) for name in TABLES})
 
 
+def stream_table(
+    spark: SparkSession,
+    location: str,
+    name: str,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Reads a table as a stream of the files that appear in it, with its declared
+    schema.  A table stored as a single file is watched through its folder with a
+    file-name filter."""
+    path = table_path(location, name, fmt)
+    reader = spark.readStream.format(fmt).schema(declared_schema(name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _FileSystem(spark, path).is_dir(path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.{fmt}").load(location)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes to a path that must not exist yet; existing data is never overwritten."""
     writer = df.write.mode("errorifexists").format(fmt)
@@ -99,6 +118,11 @@ class _FileSystem:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 
+    def is_dir(self, p: str) -> bool:
+        return bool(self._fs.exists(self._path(p))) and bool(
+            self._fs.getFileStatus(self._path(p)).isDirectory()
+        )
+
     def children(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
