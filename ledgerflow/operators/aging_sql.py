@@ -125,3 +125,10 @@ def side_params(side: str) -> dict[str, str]:
 
 def live_aging_sql(side: str, today: str) -> str:
     return LIVE_AGING.format(today=today, **side_params(side))
+
+# The historical report's rows with the partner id, unsorted (for grouping).
+AGING_AS_OF_ROWS = (
+    AGING_AS_OF.replace("SELECT i.invoice_number, p.{pcode}", "SELECT i.{pid}, i.invoice_number, p.{pcode}")
+    .replace("SELECT invoice_number, {pcode}, {pname}", "SELECT {pid}, invoice_number, {pcode}, {pname}")
+    .replace("ORDER BY {pcode}, invoice_date, invoice_number", "")
+)
