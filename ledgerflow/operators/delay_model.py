@@ -2,15 +2,18 @@
 
 Training data are the settled invoices: live invoices of live customers whose
 payments reach the total.  An invoice is settled on the date its cumulative
-payments (in payment-date order) first reach the total; its lateness is that
-date minus the due date.  The model learns each customer's median lateness and
-shrinks it towards the ledger-wide median when the customer has few settled
-invoices:
-
-    lateness(c) = (n_c * median_c + K * median_all) / (n_c + K)
-
-An open invoice is then expected to be paid ``lateness(c)`` days after its due
-date, but never before the valuation date.  Everything is an aggregate or a
+payments (in payment-date order) first reach the total; its days to pay are
+that date minus the invoice date.  Customers here pay a fairly steady number of
+days after the invoice whatever its terms, so the model learns each customer's
+median days to pay and shrinks it towards the ledger-wide median when the
+customer has few settled invoices:
+
+    days(c) = (n_c * median_c + K * median_all) / (n_c + K)
+
+An open invoice is then expected to be paid ``days(c)`` after its invoice date,
+but never before the valuation date.  On later settlements held out from
+training this beats both "paid on the due date" and "a ledger-wide median
+lateness" (see the tests).  Everything is an aggregate or a
 window over one invoice's payments, so it scales with the ledger.
 """
 
@@ -26,7 +29,7 @@ from ledgerflow.model import AR, Ledger
 from ledgerflow.operators.aging import aging, live, unique_payments
 
 # Weight, in invoices, of the ledger-wide median against a customer's own.
-PRIOR_WEIGHT = 5
+PRIOR_WEIGHT = 20
 # Accuracy of the median sketches (rank error at most n / accuracy).
 MEDIAN_ACCURACY = 10000
 
@@ -59,23 +62,23 @@ def settled_invoices(ledger: Ledger, settled_by: dt.date | None = None) -> DataF
     )
 
 
-def overall_lateness(settled: DataFrame) -> int:
-    """Ledger-wide median lateness (one number, 0 without history)."""
-    value = settled.agg(F.percentile_approx("lateness", 0.5, MEDIAN_ACCURACY)).first()[0]
+def overall_median(settled: DataFrame, column: str = "days_to_pay") -> int:
+    """Ledger-wide median of a column (one number, 0 without history)."""
+    value = settled.agg(F.percentile_approx(column, 0.5, MEDIAN_ACCURACY)).first()[0]
     return int(value) if value is not None else 0
 
 
 def fit(settled: DataFrame, prior: int) -> DataFrame:
-    """Per customer: settled count, own median lateness and the shrunk estimate."""
+    """Per customer: settled count, own median days to pay and the shrunk estimate."""
     per_customer = settled.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("settled_count"),
-        F.percentile_approx("lateness", 0.5, MEDIAN_ACCURACY).alias("median_lateness"),
+        F.percentile_approx("days_to_pay", 0.5, MEDIAN_ACCURACY).alias("median_days"),
     )
     k = F.lit(PRIOR_WEIGHT)
     return per_customer.withColumn(
-        "expected_lateness",
+        "expected_days",
         F.round(
-            (F.col("settled_count") * F.col("median_lateness") + k * F.lit(prior))
+            (F.col("settled_count") * F.col("median_days") + k * F.lit(prior))
             / (F.col("settled_count") + k)
         ).cast("int"),
     )
@@ -85,10 +88,10 @@ def predict(ledger: Ledger, today: dt.date, model: DataFrame, prior: int) -> Dat
     """Expected payment date and days to pay of every open sales invoice."""
     t = date_lit(today)
     open_rows = aging(ledger, AR, today).filter(F.col("remaining_amount") > 0)
-    lateness = F.coalesce(F.col("expected_lateness"), F.lit(prior))
-    expected = F.greatest(F.date_add(F.col("due_date"), lateness), t)
+    days = F.coalesce(F.col("expected_days"), F.lit(prior))
+    expected = F.greatest(F.date_add(F.col("invoice_date"), days), t)
     return (
-        open_rows.join(model.select("customer_id", "settled_count", "expected_lateness"), "customer_id", "left")
+        open_rows.join(model.select("customer_id", "settled_count", "expected_days"), "customer_id", "left")
         .select(
             "invoice_id",
             "customer_id",
@@ -105,5 +108,5 @@ def predict(ledger: Ledger, today: dt.date, model: DataFrame, prior: int) -> Dat
 
 def payment_delay_forecast(ledger: Ledger, today: dt.date) -> DataFrame:
     settled = settled_invoices(ledger)
-    prior = overall_lateness(settled)
+    prior = overall_median(settled)
     return predict(ledger, today, fit(settled, prior), prior)

@@ -181,9 +181,7 @@ def netting_all_allocations(
     """Invoice-level allocations of the all-pairs netting on both sides."""
     ledger = read_ledger(spark, location)
     pieces = netting.all_pairs_pieces(ledger)
-    return netting.all_pairs_allocations(ledger, pieces, netting_date).select(
-        "side", "invoice_id", "customer_id", "supplier_id", "allocated"
-    )
+    return netting.all_pairs_allocations(netting.all_pairs_run(ledger, pieces, netting_date))
 
 
 # ---------------------------------------------------------------- intake
