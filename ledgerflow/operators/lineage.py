@@ -19,4 +19,10 @@ def cut(df: DataFrame) -> DataFrame:
         if not root:
             raise RuntimeError("spark.checkpoint.dir is not set: a shared folder is needed")
         sc.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    # Cached first, so the checkpoint writes the computed rows instead of
+    # computing the plan a second time.
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -24,6 +24,11 @@ class SchemaMismatch(ValueError):
     """A stored table does not have the declared column types."""
 
 
+# Files whose stored types were already checked, keyed by path, format and the
+# path's size and modification time, so a changed file is checked again.
+_CHECKED: set[tuple] = set()
+
+
 def declared_schema(name: str) -> T.StructType:
     return SCHEMAS.get(name) or INPUT_SCHEMAS[name]
 
@@ -54,7 +59,11 @@ def read_paths(
     """
     schema = declared_schema(name)
     if check and fmt in ("parquet", "orc"):
-        _check_types(name, spark.read.format(fmt).load(paths[0]).schema, schema)
+        stamp = _FileSystem(spark, paths[0]).stamp(paths[0])
+        key = (paths[0], fmt, stamp)
+        if key not in _CHECKED:
+            _check_types(name, spark.read.format(fmt).load(paths[0]).schema, schema)
+            _CHECKED.add(key)
     reader = spark.read.format(fmt).schema(schema)
     if fmt == "csv":
         reader = reader.option("header", "true")
@@ -118,6 +127,10 @@ class _FileSystem:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 
+    def stamp(self, p: str) -> tuple[int, int]:
+        status = self._fs.getFileStatus(self._path(p))
+        return int(status.getLen()), int(status.getModificationTime())
+
     def is_dir(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p))) and bool(
             self._fs.getFileStatus(self._path(p)).isDirectory()
