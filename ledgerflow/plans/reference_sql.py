@@ -68,6 +68,10 @@ def reference_queries() -> dict[str, str]:
         "netting_history": N.HISTORY,
         "intake_validate": I.VALIDATE.format(),
         "intake_resolve_partner": I.RESOLVE_PARTNER.format(),
+        "intake_rejected": I.REJECTED.format(),
+        "intake_duplicates": I.DUPLICATES.format(),
+        "intake_totals": I.TOTALS.format(),
+        "intake_accepted": I.ACCEPTED.format(now=jobs.RUN_STAMP.isoformat(sep=" ")),
         "ar_overdue_reminders": R.OVERDUE_REMINDERS.format(today=today, ar=ar),
         "ap_due_soon": R.DUE_SOON.format(today=today, ap=ap, days=5),
         "status_mismatch": R.STATUS_MISMATCH.format(ar=ar, ap=ap),

@@ -14,6 +14,7 @@ TABLES = ["customers", "suppliers", "ar_invoices", "ap_invoices", "ar_payments",
 
 LAZY_JOBS = {name: getattr(jobs, name) for name in reference_queries() if hasattr(jobs, name)}
 LAZY_JOBS["netting_all_pairs"] = jobs.netting_all_pairs_amounts
+LAZY_JOBS["intake_accepted"] = jobs.intake_accepted_rows
 
 
 def _norm(row):
