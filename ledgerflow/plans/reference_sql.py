@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from ledgerflow.operators import aging_sql as A
 from ledgerflow.operators import intake_sql as I
+from ledgerflow.operators import maintenance_sql as M
 from ledgerflow.operators import netting_sql as N
 from ledgerflow.operators import quality_sql as Q
 from ledgerflow.operators import reports_sql as R
@@ -72,6 +73,11 @@ def reference_queries() -> dict[str, str]:
         "intake_duplicates": I.DUPLICATES.format(),
         "intake_totals": I.TOTALS.format(),
         "intake_accepted": I.ACCEPTED.format(now=jobs.RUN_STAMP.isoformat(sep=" ")),
+        "intake_stream": I.STREAM_RESULT.format(now=jobs.RUN_STAMP.isoformat(sep=" ")),
+        "aging_stream": ar,
+        "update_touch": M.UPDATE_TOUCH.format(now=jobs.RUN_STAMP.isoformat(sep=" ")),
+        "invoice_updates_stream": M.UPDATES_STREAM.format(now=jobs.RUN_STAMP.isoformat(sep=" ")),
+        "ledger_roundtrip": M.ROUNDTRIP,
         "ar_overdue_reminders": R.OVERDUE_REMINDERS.format(today=today, ar=ar),
         "ap_due_soon": R.DUE_SOON.format(today=today, ap=ap, days=5),
         "status_mismatch": R.STATUS_MISMATCH.format(ar=ar, ap=ap),
