@@ -254,8 +254,10 @@ def overdue_partners_approx(ledger: Ledger, today: dt.date) -> DataFrame:
     )
 
 
-def month_end_balances(ledger: Ledger, from_month: dt.date, to_month: dt.date) -> DataFrame:
-    """Each customer's open and 90+ day receivables at every month end in a range.
+def month_end_balances(
+    ledger: Ledger, from_month: dt.date, to_month: dt.date, side: Side = AR
+) -> DataFrame:
+    """Each partner's open and 90+ day balance at every month end in a range.
 
     Rather than re-running the report once per month, each invoice emits a
     change only in the months where its open amount or its 90+ status changes
@@ -266,43 +268,44 @@ def month_end_balances(ledger: Ledger, from_month: dt.date, to_month: dt.date) -
     """
     first_end = F.last_day(date_lit(from_month))
     last_end = F.last_day(date_lit(to_month))
+    pid = side.partner_id
     inv = (
-        live(ledger.ar_invoices)
-        .join(live(ledger.customers).select("customer_id"), "customer_id", "inner")
+        live(ledger.invoices(side))
+        .join(live(ledger.partners(side)).select(pid), pid, "inner")
         .filter(F.col("invoice_date") <= last_end)
         .select(
             "invoice_id",
-            "customer_id",
+            pid,
             "total_amount",
             F.greatest(F.last_day("invoice_date"), first_end).alias("_start"),
             F.last_day(F.date_add("due_date", 91)).alias("_m90"),
         )
     )
     pays = (
-        unique_payments(ledger.ar_payments)
+        unique_payments(ledger.payments(side))
         .filter(F.col("payment_date") <= last_end)
         .select("invoice_id", F.last_day("payment_date").alias("_pm"), "amount_paid")
     )
-    pay_events = inv.select("invoice_id", "customer_id", "total_amount", "_start", "_m90").join(
+    pay_events = inv.select("invoice_id", pid, "total_amount", "_start", "_m90").join(
         pays, "invoice_id", "inner"
     ).select(
-        "invoice_id", "customer_id", "total_amount", "_m90",
+        "invoice_id", pid, "total_amount", "_m90",
         F.greatest("_pm", "_start").alias("month"), "amount_paid",
     )
     zero = F.lit(0).cast(MONEY)
     marks = inv.select(
-        "invoice_id", "customer_id", "total_amount", "_m90", F.col("_start").alias("month"),
+        "invoice_id", pid, "total_amount", "_m90", F.col("_start").alias("month"),
         zero.alias("amount_paid"),
     ).unionByName(
         inv.select(
-            "invoice_id", "customer_id", "total_amount", "_m90",
+            "invoice_id", pid, "total_amount", "_m90",
             F.greatest("_m90", "_start").alias("month"), zero.alias("amount_paid"),
         )
     )
     events = (
         marks.unionByName(pay_events)
         .filter(F.col("month") <= last_end)
-        .groupBy("invoice_id", "customer_id", "total_amount", "_m90", "month")
+        .groupBy("invoice_id", pid, "total_amount", "_m90", "month")
         .agg(F.sum("amount_paid").alias("_paid"))
     )
     w = Window.partitionBy("invoice_id").orderBy("month")
@@ -314,23 +317,23 @@ def month_end_balances(ledger: Ledger, from_month: dt.date, to_month: dt.date) -
     deltas = (
         state.withColumn("_d_open", F.col("_open") - F.coalesce(F.lag("_open").over(w), F.lit(0)))
         .withColumn("_d_over", F.col("_over") - F.coalesce(F.lag("_over").over(w), F.lit(0)))
-        .groupBy("customer_id", "month")
+        .groupBy(pid, "month")
         .agg(F.sum("_d_open").alias("_d_open"), F.sum("_d_over").alias("_d_over"))
     )
-    months = deltas.groupBy("customer_id").agg(F.min("month").alias("_first")).select(
-        "customer_id",
+    months = deltas.groupBy(pid).agg(F.min("month").alias("_first")).select(
+        pid,
         F.explode(
             F.sequence(F.trunc("_first", "month"), F.trunc(last_end, "month"), F.expr("INTERVAL 1 MONTH"))
         ).alias("_m"),
-    ).select("customer_id", F.last_day("_m").alias("month"))
-    wc = Window.partitionBy("customer_id").orderBy("month").rowsBetween(
+    ).select(pid, F.last_day("_m").alias("month"))
+    wc = Window.partitionBy(pid).orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     series = (
-        months.join(deltas, ["customer_id", "month"], "left")
+        months.join(deltas, [pid, "month"], "left")
         .withColumn("open_balance", F.sum(F.coalesce("_d_open", F.lit(0))).over(wc).cast(TOTAL))
         .withColumn("over_90", F.sum(F.coalesce("_d_over", F.lit(0))).over(wc).cast(TOTAL))
     )
     return series.filter((F.col("open_balance") > 0) & (F.col("month") >= first_end)).select(
-        F.col("month").alias("month_end"), "customer_id", "open_balance", "over_90"
+        F.col("month").alias("month_end"), pid, "open_balance", "over_90"
     )

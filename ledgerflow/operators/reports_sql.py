@@ -121,8 +121,8 @@ SELECT side, CAST(date_trunc('month', payment_date) AS DATE) AS month, payment_m
 FROM p GROUP BY 1, 2, 3
 """
 
-# Month ends between {from_month} and {to_month}; {asof_at_e} is the historical
-# AR report with the report date as the column e.
+# Month ends between {from_month} and {to_month}: the historical report of one
+# side re-run at every month end e, summed per partner.
 MONTH_END_BALANCES = """
 WITH months AS (
   SELECT CAST(last_day(m) AS DATE) AS e
@@ -131,20 +131,20 @@ WITH months AS (
 paid AS (
   SELECT m.e, p.invoice_id, SUM(p.amount_paid) AS paid
   FROM months m JOIN (SELECT DISTINCT payment_id, invoice_id, payment_date, amount_paid
-                      FROM ar_payments WHERE NOT is_deleted) p ON p.payment_date <= m.e
+                      FROM {payments} WHERE NOT is_deleted) p ON p.payment_date <= m.e
   GROUP BY m.e, p.invoice_id
 ),
 rows AS (
-  SELECT m.e, i.customer_id, i.total_amount - COALESCE(pd.paid, 0) AS remaining,
+  SELECT m.e, i.{pid}, i.total_amount - COALESCE(pd.paid, 0) AS remaining,
          m.e - i.due_date AS n
   FROM months m
-  JOIN ar_invoices i ON i.invoice_date <= m.e AND NOT i.is_deleted
-  JOIN customers c ON c.customer_id = i.customer_id AND NOT c.is_deleted
+  JOIN {invoices} i ON i.invoice_date <= m.e AND NOT i.is_deleted
+  JOIN {partners} c ON c.{pid} = i.{pid} AND NOT c.is_deleted
   LEFT JOIN paid pd ON pd.e = m.e AND pd.invoice_id = i.invoice_id
 )
-SELECT e AS month_end, customer_id,
+SELECT e AS month_end, {pid},
        CAST(SUM(remaining) FILTER (WHERE remaining > 0) AS DECIMAL(38,2)) AS open_balance,
        CAST(COALESCE(SUM(remaining) FILTER (WHERE remaining > 0 AND n > 90), 0) AS DECIMAL(38,2)) AS over_90
-FROM rows GROUP BY e, customer_id
+FROM rows GROUP BY e, {pid}
 HAVING SUM(remaining) FILTER (WHERE remaining > 0) > 0
 """

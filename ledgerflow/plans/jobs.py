@@ -328,7 +328,17 @@ def ar_month_end_balances(
     to_month: dt.date = HISTORY_TO,
 ) -> DataFrame:
     """Each customer's open and 90+ day receivables at every month end in a range."""
-    return reports.month_end_balances(read_ledger(spark, location), from_month, to_month)
+    return reports.month_end_balances(read_ledger(spark, location), from_month, to_month, AR)
+
+
+def ap_month_end_balances(
+    spark: SparkSession,
+    location: str,
+    from_month: dt.date = HISTORY_FROM,
+    to_month: dt.date = HISTORY_TO,
+) -> DataFrame:
+    """Each supplier's open and 90+ day payables at every month end in a range."""
+    return reports.month_end_balances(read_ledger(spark, location), from_month, to_month, AP)
 
 
 def top_overdue_customers(

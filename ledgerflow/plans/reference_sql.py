@@ -88,7 +88,10 @@ def reference_queries() -> dict[str, str]:
         "credit_limit_exposure": R.CREDIT_LIMIT_EXPOSURE.format(ar=ar, ar_open=ar_open),
         "net_position_by_tax_code": R.NET_POSITION.format(ar_open=ar_open, ap_open=ap_open),
         "ar_month_end_balances": R.MONTH_END_BALANCES.format(
-            from_month=jobs.HISTORY_FROM.isoformat(), to_month=jobs.HISTORY_TO.isoformat()
+            from_month=jobs.HISTORY_FROM.isoformat(), to_month=jobs.HISTORY_TO.isoformat(), **_side("AR")
+        ),
+        "ap_month_end_balances": R.MONTH_END_BALANCES.format(
+            from_month=jobs.HISTORY_FROM.isoformat(), to_month=jobs.HISTORY_TO.isoformat(), **_side("AP")
         ),
         "top_overdue_customers": R.TOP_OVERDUE.format(ar=ar, k=20),
         "monthly_cash_flow": R.CASH_FLOW,

@@ -1,5 +1,7 @@
 """Plan properties: work stays in the JVM, filters reach the scan, no cartesian products."""
 
+import inspect
+
 import pytest
 
 from ledgerflow.plans import jobs
@@ -9,14 +11,21 @@ def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize(
-    "name", ["ar_aging", "ar_aging_as_of", "ar_open_items", "ar_open_balance", "status_mismatch",
-             "constraint_violations", "ar_month_end_balances", "netting_eligibility",
-             "shared_tax_code_pairs", "credit_limit_exposure", "monthly_cash_flow"]
+ALL_JOBS = sorted(
+    name for name, fn in vars(jobs).items()
+    if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
+    and list(inspect.signature(fn).parameters)[:2] == ["spark", "location"]
 )
-def test_no_python_and_no_cartesian(spark, data_dir, name):
+# Exact tax on typed-in text is the one step that runs as a vectorised pandas UDF.
+PANDAS_UDF_JOBS = {"intake_duplicates", "intake_totals", "intake_accepted_rows", "intake_rejected"}
+
+
+@pytest.mark.parametrize("name", ALL_JOBS)
+def test_no_row_python_and_no_cartesian(spark, data_dir, name):
     plan = physical(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "BatchEvalPython" not in plan
+    if name not in PANDAS_UDF_JOBS:
+        assert "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
