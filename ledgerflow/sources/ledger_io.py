@@ -49,6 +49,25 @@ def _check_types(name: str, found: T.StructType, declared: T.StructType) -> None
             )
 
 
+# Text formats keep microseconds, blanks and line breaks, and tell empty text from null.
+_TEXT_OPTIONS = {
+    "csv": {
+        "header": "true",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "nullValue": "\\N",
+        "multiLine": "true",
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+}
+
+
+def text_options(fmt: str) -> dict[str, str]:
+    return dict(_TEXT_OPTIONS.get(fmt, {}))
+
+
 def read_paths(
     spark: SparkSession, name: str, paths: list[str], fmt: str = "parquet", check: bool = True
 ) -> DataFrame:
@@ -64,9 +83,7 @@ def read_paths(
         if key not in _CHECKED:
             _check_types(name, spark.read.format(fmt).load(paths[0]).schema, schema)
             _CHECKED.add(key)
-    reader = spark.read.format(fmt).schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
+    reader = spark.read.format(fmt).schema(schema).options(**text_options(fmt))
     return reader.load(paths)
 
 
@@ -102,10 +119,7 @@ def stream_table(
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes to a path that must not exist yet; existing data is never overwritten."""
-    writer = df.write.mode("errorifexists").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
+    df.write.mode("errorifexists").format(fmt).options(**text_options(fmt)).save(path)
 
 
 def write_ledger(ledger: Ledger, location: str, fmt: str = "parquet") -> None:
