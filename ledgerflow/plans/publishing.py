@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.model import AP, AR, SCHEMAS, TABLES, Ledger
+from ledgerflow.operators.lineage import cut
 from ledgerflow.operators import intake, maintenance, netting
 from ledgerflow.plans.jobs import RUN_STAMP, VALUATION_DATE
 from ledgerflow.plans.workspace import new_run_dir
@@ -36,14 +37,16 @@ def _netting_changes(
     """New payment rows (with ids) and rewritten invoice tables of a netting run."""
     run = netting.NettingRun(
         outcomes=run.outcomes,
-        ar_allocations=run.ar_allocations.checkpoint(),
-        ap_allocations=run.ap_allocations.checkpoint(),
+        ar_allocations=cut(run.ar_allocations),
+        ap_allocations=cut(run.ap_allocations),
     )
     payments = netting.netting_payments(ledger, run, order[0])
     floors = maintenance.side_floors(ledger, "payments", "payment_id")
-    numbered = maintenance.assign_ids(
-        payments, "payment_id", floors, ["side"], [order[0], "invoice_date"], ["invoice_id"]
-    ).checkpoint()
+    numbered = cut(
+        maintenance.assign_ids(
+            payments, "payment_id", floors, ["side"], [order[0], "invoice_date"], ["invoice_id"]
+        )
+    )
     appended, replaced = {}, {}
     changes = netting.status_changes(run)
     for side in (AR, AP):
@@ -70,7 +73,7 @@ def netting_requests_batch(
     ledger = store.read()
     requests = read_table(spark, location, "netting_requests")
     run = netting.run_requests(ledger, requests, run_date)
-    outcomes = run.outcomes.checkpoint()
+    outcomes = run.outcomes
     appended, replaced, new_payments = _netting_changes(ledger, run, now, ["request_id"])
     store.publish(
         replaced=replaced,
@@ -135,7 +138,7 @@ def net_pair(
     ledger = store.read()
     request = _single_request(store.spark, customer_code, supplier_code, netting_date)
     run = netting.run_requests(ledger, request, run_date)
-    outcome = run.outcomes.checkpoint()
+    outcome = run.outcomes
     decided = outcome.first()
     if decided.outcome in (netting.PARTNER_NOT_FOUND, netting.TAX_CODE_MISMATCH):
         raise netting.NettingRefused(decided.outcome)
@@ -228,7 +231,7 @@ def netting_all_pairs(
     Returns the amount netted per pair."""
     store = open_store(spark, location, "netting_all_pairs")
     ledger = store.read()
-    pieces = netting.all_pairs_pieces(ledger).checkpoint()
+    pieces = netting.all_pairs_pieces(ledger)
     run = netting.all_pairs_run(ledger, pieces, netting_date)
     appended, replaced, new_payments = _netting_changes(ledger, run, now, ["pair_order"])
     store.publish(
@@ -248,8 +251,8 @@ def intake_accepted(
     publishes them together with the rejects.  Returns the accepted rows."""
     store = open_store(spark, location, "intake_accepted")
     ledger = store.read()
-    decided = intake.decide(ledger, read_table(spark, location, "submissions")).checkpoint()
-    accepted = intake.accepted_invoices(ledger, decided, now).checkpoint()
+    decided = cut(intake.decide(ledger, read_table(spark, location, "submissions")))
+    accepted = cut(intake.accepted_invoices(ledger, decided, now))
     store.publish(
         appended={
             side.invoices: intake.as_invoice_rows(accepted, side.name) for side in (AR, AP)
