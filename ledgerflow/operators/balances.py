@@ -9,6 +9,7 @@ from ledgerflow.functions.keys import code_key
 from ledgerflow.model import TOTAL, Ledger, Side
 from ledgerflow.operators.aging import invoice_balances, live
 from ledgerflow.operators.fifo import fifo_running
+from ledgerflow.operators.lineage import lookup_side
 
 _OPEN_COLS = ["invoice_id", "invoice_number", "invoice_date", "due_date", "total_amount", "status"]
 
@@ -20,7 +21,7 @@ def open_invoices(ledger: Ledger, side: Side, partners: DataFrame | None = None)
     work to those partners before any payment is joined.
     """
     if partners is not None:
-        ids = partners.select(side.partner_id).distinct()
+        ids = lookup_side(partners.select(side.partner_id).distinct())
         ledger = ledger.with_tables(
             **{side.invoices: ledger.invoices(side).join(ids, side.partner_id, "left_semi")}
         )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.model import TOTAL
+from ledgerflow.operators.lineage import lookup_side
 
 
 def ordered_running(
@@ -89,9 +90,9 @@ def overlap_slices(
     items took.  Only the partner's items that start before its last slice end
     are joined, so untouched invoices never reach the join.
     """
-    reach = slices.groupBy(partner).agg(F.max("slice_hi").alias("_reach"))
+    reach = lookup_side(slices.groupBy(partner).agg(F.max("slice_hi").alias("_reach")))
     touched = items.join(reach, partner, "inner").filter(F.col("balance_before") < F.col("_reach"))
-    cut = slices.withColumnRenamed(partner, "_slice_partner")
+    cut = lookup_side(slices.withColumnRenamed(partner, "_slice_partner"))
     cond = (
         (F.col(partner) == F.col("_slice_partner"))
         & (F.col("balance_before") < F.col("slice_hi"))

@@ -26,3 +26,22 @@ def cut(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+# Largest lookup side, in rows, that is sent whole to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialises the small side of a lookup join and broadcasts it only when
+    its measured row count is within ``max_rows``; beyond that it is returned
+    as is and the join shuffles both sides (with adaptive skew splitting).
+
+    Used where one side is derived from the input batch (requests, submissions,
+    touched invoices) and the other is a full ledger table, so that the ledger
+    table is filtered in place instead of being shuffled.
+    """
+    from pyspark.sql import functions as F
+
+    pinned = cut(df)
+    return F.broadcast(pinned) if pinned.count() <= max_rows else pinned

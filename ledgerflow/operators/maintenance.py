@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.model import AP, AR, SCHEMAS, Ledger, Side
 from ledgerflow.operators.fifo import ordered_running
+from ledgerflow.operators.lineage import lookup_side
 
 # Values a table fills in when a new row leaves the column out.
 DEFAULTS = {
@@ -73,9 +74,11 @@ def update_rows(table: DataFrame, changes: DataFrame, key: str, now: dt.datetime
     matched rows (a null change keeps the stored value) and every matched row is
     stamped ``updated_at = now``; other rows stay as they are."""
     changed_cols = [c for c in changes.columns if c != key]
-    renamed = changes.select(
-        key, *[F.col(c).alias(f"_new_{c}") for c in changed_cols]
-    ).withColumn("_matched", F.lit(True))
+    renamed = lookup_side(
+        changes.select(key, *[F.col(c).alias(f"_new_{c}") for c in changed_cols]).withColumn(
+            "_matched", F.lit(True)
+        )
+    )
     joined = table.join(renamed, key, "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     out = joined
