@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -30,7 +31,10 @@ def split_copy(data_dir, tmp_path_factory):
         folder.mkdir()
         step = -(-table.num_rows // 3)
         for part in range(3):
-            pq.write_table(table.slice(part * step, step), folder / f"part-{part}.parquet")
+            path = folder / f"part-{part}.parquet"
+            pq.write_table(table.slice(part * step, step), path)
+            # Files arrive in id order: the stream sees them by modification time.
+            os.utime(path, (1_700_000_000 + part * 60, 1_700_000_000 + part * 60))
     return str(dst)
 
 
