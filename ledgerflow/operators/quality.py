@@ -2,8 +2,10 @@
 
 Parquet does not enforce the database's constraints, so they are checked as
 one job.  Per table, the key-level facts (duplicated keys, missing parents) are
-found with aggregates and anti-joins, then every row-level rule is evaluated in
-a single pass that builds an array of failures and explodes it.
+found with aggregates and anti-joins over single key columns; the offending
+keys, normally few, are measured and broadcast back, so whole rows are never
+shuffled.  Then every row-level rule is evaluated in a single pass that builds
+an array of failures and explodes it.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import code_key
 from ledgerflow.model import PAYMENT_METHODS, SCHEMAS, STATUS_DOMAIN, TABLES, Ledger
+from ledgerflow.operators.lineage import lookup_side
 
 # Columns that may be null.
 NULLABLE = ("contact_name", "email", "phone", "address", "tax_code", "description", "reference_number")
@@ -67,21 +70,36 @@ def table_violations(ledger: Ledger, table: str) -> DataFrame:
     df = ledger.table(table)
     cols = SCHEMAS[table].fieldNames()
     row_id = cols[0]
+    # One small table of offending keys per ledger table: duplicated values of
+    # each unique column and foreign keys without a parent, measured once.
+    bad = []
     for column in UNIQUE[table]:
-        dup = (
-            df.select(_key(table, column).alias("_k"))
+        bad.append(
+            df.select(F.lit(column).alias("_kind"), _key(table, column).cast("string").alias("_k"))
             .filter(F.col("_k").isNotNull())
-            .groupBy("_k")
+            .groupBy("_kind", "_k")
             .count()
             .filter(F.col("count") > 1)
-            .select("_k", F.lit(True).alias(f"_dup_{column}"))
+            .drop("count")
         )
-        df = df.withColumn("_k", _key(table, column)).join(dup, "_k", "left").drop("_k")
     if table in FOREIGN_KEYS:
         fk, parent, pk = FOREIGN_KEYS[table]
-        parents = ledger.table(parent).select(F.col(pk).alias(fk)).distinct()
-        found = parents.withColumn("_has_parent", F.lit(True))
-        df = df.join(found, fk, "left")
+        parents = ledger.table(parent).select(F.col(pk).alias(fk))
+        bad.append(
+            df.select(fk).filter(F.col(fk).isNotNull()).distinct()
+            .join(parents, fk, "left_anti")
+            .select(F.lit(fk).alias("_kind"), F.col(fk).cast("string").alias("_k"))
+        )
+    offending = bad[0]
+    for extra in bad[1:]:
+        offending = offending.unionByName(extra)
+    offending = lookup_side(offending)
+    kinds = list(UNIQUE[table]) + ([FOREIGN_KEYS[table][0]] if table in FOREIGN_KEYS else [])
+    for kind in kinds:
+        flag = "_orphan" if table in FOREIGN_KEYS and kind == FOREIGN_KEYS[table][0] else f"_dup_{kind}"
+        hits = offending.filter(F.col("_kind") == kind).select("_k", F.lit(True).alias(flag))
+        key = F.col(kind).cast("string") if flag == "_orphan" else _key(table, kind).cast("string")
+        df = df.withColumn("_k", key).join(hits, "_k", "left").drop("_k")
     failures = []
     for column in cols:
         if column not in NULLABLE:
@@ -103,7 +121,7 @@ def table_violations(ledger: Ledger, table: str) -> DataFrame:
     if table in FOREIGN_KEYS:
         fk = FOREIGN_KEYS[table][0]
         failures.append(
-            _failure(F.col(fk).isNotNull() & F.col("_has_parent").isNull(), "FOREIGN_KEY", fk)
+            _failure(F.col("_orphan").isNotNull(), "FOREIGN_KEY", fk)
         )
     found_rules = F.filter(F.array(*failures), lambda x: x.isNotNull())
     return (
