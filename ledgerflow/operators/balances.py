@@ -21,7 +21,7 @@ def open_invoices(ledger: Ledger, side: Side, partners: DataFrame | None = None)
     work to those partners before any payment is joined.
     """
     if partners is not None:
-        ids = lookup_side(partners.select(side.partner_id).distinct())
+        ids = lookup_side(partners.select(side.partner_id).distinct(), materialize=False)
         ledger = ledger.with_tables(
             **{side.invoices: ledger.invoices(side).join(ids, side.partner_id, "left_semi")}
         )

@@ -90,9 +90,11 @@ def overlap_slices(
     items took.  Only the partner's items that start before its last slice end
     are joined, so untouched invoices never reach the join.
     """
-    reach = lookup_side(slices.groupBy(partner).agg(F.max("slice_hi").alias("_reach")))
+    reach = lookup_side(
+        slices.groupBy(partner).agg(F.max("slice_hi").alias("_reach")), materialize=False
+    )
     touched = items.join(reach, partner, "inner").filter(F.col("balance_before") < F.col("_reach"))
-    cut = lookup_side(slices.withColumnRenamed(partner, "_slice_partner"))
+    cut = lookup_side(slices.withColumnRenamed(partner, "_slice_partner"), materialize=False)
     cond = (
         (F.col(partner) == F.col("_slice_partner"))
         & (F.col("balance_before") < F.col("slice_hi"))

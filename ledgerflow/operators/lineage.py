@@ -32,16 +32,21 @@ def cut(df: DataFrame) -> DataFrame:
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_side(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = True
+) -> DataFrame:
     """Materialises the small side of a lookup join and broadcasts it only when
     its measured row count is within ``max_rows``; beyond that it is returned
     as is and the join shuffles both sides (with adaptive skew splitting).
 
     Used where one side is derived from the input batch (requests, submissions,
     touched invoices) and the other is a full ledger table, so that the ledger
-    table is filtered in place instead of being shuffled.
+    table is filtered in place instead of being shuffled.  With ``materialize``
+    the side is checkpointed first (for sides that are costly to compute);
+    without it, it is only counted and computed again for the join (for sides
+    read straight from small or already materialised inputs).
     """
     from pyspark.sql import functions as F
 
-    pinned = cut(df)
+    pinned = cut(df) if materialize else df
     return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
