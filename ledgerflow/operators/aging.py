@@ -28,7 +28,7 @@ from ledgerflow.functions.aging_rules import (
     overdue_days,
     remaining,
 )
-from ledgerflow.model import AR, MONEY, Ledger, Side
+from ledgerflow.model import AP, AR, MONEY, Ledger, Side
 
 
 def live(df: DataFrame) -> DataFrame:
@@ -184,8 +184,6 @@ def aging_as_of(
 
 def register_aging_views(ledger: Ledger, today: dt.date) -> None:
     """Exposes both live aging results to SQL as temporary views ar_aging and ap_aging."""
-    from ledgerflow.model import AP
-
     aging(ledger, AR, today).createOrReplaceTempView("ar_aging")
     aging(ledger, AP, today).createOrReplaceTempView("ap_aging")
 
