@@ -167,7 +167,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     places = checked.mapInPandas(_places, "body long, id long, at int")
     before = F.lag(F.struct("id", "at")).over(Window.partitionBy("body").orderBy("id", "at"))
     again = places.withColumn("last", before).filter("last.id <> id OR last.at <> at").select("id", "at", F.lit(1).alias("n"))
-    found = by_document(judged.filter("repeated").select("id", "at", "n").unionByName(again))
+    found = by_document(judged.filter("repeated").select("id", "at", "n").unionByName(stage(again, "repeated-places")))
     return texts.join(found, "id", "left").select("doc_id", "text", "runs").mapInPandas(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )

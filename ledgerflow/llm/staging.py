@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.plans.workspace import new_run_dir
 
+# Removes a query's shuffle files when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet under ``spark.checkpoint.dir`` and reads it back.
@@ -13,6 +16,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, survives lost executors, and gives Spark the true
     size of the table for its choice of joins.
     """
-    folder = new_run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = new_run_dir(spark, name)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")  # nothing reads the shuffles behind a written table again
+    try:
+        df.write.option("compression", "zstd").parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(folder)
