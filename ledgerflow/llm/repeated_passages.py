@@ -103,32 +103,32 @@ def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The 100-byte bucket name of each place in the runs to be checked."""
     for rows, data, begins in _chunks(batches):
         full = bucket_names(data)[1]
-        at, n, ids = [], [], []
-        for begin, runs, own in zip(begins.tolist(), rows["runs"], rows["id"], strict=False):
-            for run in runs:
-                at.append(begin + run["at"])
-                n.append(run["n"])
-            ids += [(own, begin)] * len(runs)
-        count = np.array(n)
-        place = np.repeat(np.array(at) - np.cumsum(count) + count, count) + np.arange(count.sum())
-        owner = np.repeat(np.array(ids, np.int64), count, axis=0)
-        yield pd.DataFrame({"body": full[place].view(np.int64), "id": owner[:, 0], "at": place - owner[:, 1]})
+        runs = rows["at"].map(len).to_numpy()
+        begin = np.repeat(begins[:-1], runs)
+        at, count = np.concatenate(rows["at"].tolist()).astype(np.int64), np.concatenate(rows["n"].tolist()).astype(np.int64)
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        place = np.repeat(at, count) + within
+        owner = np.repeat(np.repeat(rows["id"].to_numpy(np.int64), runs), count)
+        yield pd.DataFrame({"body": full[np.repeat(begin, count) + place].view(np.int64), "id": owner, "at": place})
+
+
+def _spans(at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes and ends of what the 100-byte strings starting in the runs cover, joined."""
+    order = np.argsort(at)
+    begin = at[order].astype(np.int64)
+    end = np.maximum.accumulate(begin + n[order] - 1 + WIDTH)
+    apart = np.flatnonzero(begin[1:] > end[:-1]) + 1
+    return begin[np.concatenate(([0], apart))], end[np.concatenate((apart - 1, [len(end) - 1]))]
 
 
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
+        for doc_id, text, at, n in zip(batch["doc_id"], batch["text"], batch["at"], batch["n"], strict=True):
             data = text.encode("utf-8", "replace")
-            spans: list[list[int]] = []
-            for at, end in sorted((run["at"], run["at"] + run["n"] - 1 + WIDTH) for run in (() if runs is None else runs)):
-                if spans and at <= spans[-1][1]:
-                    spans[-1][1] = max(end, spans[-1][1])
-                else:
-                    spans.append([at, end])
-            edges = [0, *(min(edge, len(data)) for span in spans for edge in span), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            out.append((doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept))
+            begin, end = _spans(at, n) if at is not None else ((), ())
+            kept = b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)], strict=True))
+            out.append((doc_id, len(data), len(data) - len(kept), len(begin), hashlib.sha256(kept).hexdigest(), kept))
         frame = pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
         yield frame.astype({"doc_id": "Int64"})
 
@@ -161,13 +161,14 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     judged = stage(judged.filter("repeated OR shared").drop("shared"), "repeated-runs")
 
     def by_document(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+        """Both lists are in the same order: no value is null."""
+        return rows.groupBy("id").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
 
     checked = texts.select("id", "text").join(by_document(judged.filter("NOT repeated")), "id")
     places = checked.mapInPandas(_places, "body long, id long, at int")
     before = F.lag(F.struct("id", "at")).over(Window.partitionBy("body").orderBy("id", "at"))
     again = places.withColumn("last", before).filter("last.id <> id OR last.at <> at").select("id", "at", F.lit(1).alias("n"))
     found = by_document(judged.filter("repeated").select("id", "at", "n").unionByName(stage(again, "repeated-places")))
-    return texts.join(found, "id", "left").select("doc_id", "text", "runs").mapInPandas(
+    return texts.join(found, "id", "left").select("doc_id", "text", "at", "n").mapInPandas(
         _without, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
