@@ -156,13 +156,6 @@ def netting_payments(
     return netting.netting_payments(ledger, run).drop("invoice_date")
 
 
-def netting_status(
-    spark: SparkSession, location: str, run_date: dt.date = VALUATION_DATE
-) -> DataFrame:
-    """Status of every invoice a netting batch touches, before and after."""
-    return netting.status_changes(_netting_run(spark, location, run_date))
-
-
 def shared_tax_code_pairs(spark: SparkSession, location: str) -> DataFrame:
     """Live customer and supplier pairs that are the same company by tax code."""
     return netting.shared_tax_code_pairs(read_ledger(spark, location))

@@ -25,12 +25,25 @@ from ledgerflow.plans.workspace import new_run_dir
 from ledgerflow.sources.ledger_io import LedgerStore, read_table
 
 
-def open_store(spark: SparkSession, location: str, job: str) -> LedgerStore:
-    store = LedgerStore(spark, new_run_dir(spark, job))
+def create_store(spark: SparkSession, location: str, root: str) -> LedgerStore:
+    """A store at ``root`` whose first version is the plain ledger at ``location``.
+
+    Jobs given ``root`` as their location read its latest version and publish
+    the next one there, so one job goes on from the result of another.
+    """
+    store = LedgerStore(spark, root)
     store.initialize(location)
     return store
 
 
+def open_store(spark: SparkSession, location: str, job: str) -> LedgerStore:
+    """The store at ``location``, or a new one in a folder of its own for a plain ledger."""
+    store = LedgerStore(spark, location)
+    if store.latest() is not None:
+        return store
+    return create_store(spark, location, new_run_dir(spark, job))
+
+
 def _netting_changes(
     ledger: Ledger, run: netting.NettingRun, now: dt.datetime, order: list[str]
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
@@ -84,6 +97,28 @@ def netting_requests_batch(
     return store.read_extra("netting_outcomes")
 
 
+def netting_status(
+    spark: SparkSession,
+    location: str,
+    run_date: dt.date = VALUATION_DATE,
+    now: dt.datetime = RUN_STAMP,
+) -> DataFrame:
+    """Writes the new status of every invoice that a netting batch touches, stamped
+    ``now``, and returns each one's status before and after."""
+    store = open_store(spark, location, "netting_status")
+    ledger = store.read()
+    run = netting.run_requests(ledger, read_table(spark, location, "netting_requests"), run_date)
+    changes = cut(netting.status_changes(run))
+    replaced = {
+        side.invoices: maintenance.set_status(
+            ledger.invoices(side), changes.filter(F.col("side") == side.name), now
+        )
+        for side in (AR, AP)
+    }
+    store.publish(replaced=replaced, extra={"status_changes": changes}, info={"job": "netting_status"})
+    return store.read_extra("status_changes")
+
+
 def append_payments(
     spark: SparkSession,
     location: str,

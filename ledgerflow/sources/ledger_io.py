@@ -94,7 +94,11 @@ def read_table(
 
 
 def read_ledger(spark: SparkSession, location: str, fmt: str = "parquet") -> Ledger:
-    """The six ledger tables of a plain location, each with its declared schema."""
+    """The six ledger tables of a location, each with its declared schema: those of
+    the latest version if it is a :class:`LedgerStore`, else the plain tables."""
+    store = LedgerStore(spark, location, fmt)
+    if store.latest() is not None:
+        return store.read()
     return Ledger(**{name: read_table(spark, location, name, fmt) for name in TABLES})
 
 
