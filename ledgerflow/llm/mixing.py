@@ -104,10 +104,10 @@ def mix_sources(
         F.when((F.col("size") > 0) & (begin < goal), position(begin / F.col("target"), F.col("weight"), max(weights)))
         for begin in begins
     ])
-    return placed.select(
-        "document", "size", "source_size", "target", taken.cast("long").alias("taken"),
-        F.array_compact(times).alias("positions"),
-    ).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last())
+    # Documents that are never taken have no position; their turn spreads them over tasks.
+    return placed.withColumn("positions", F.array_compact(times)).orderBy(
+        F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "turn"
+    ).select("document", "size", "source_size", "target", taken.cast("long").alias("taken"), "positions")
 
 
 def training_order(docs: DataFrame) -> DataFrame:
