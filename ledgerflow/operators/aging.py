@@ -29,6 +29,7 @@ from ledgerflow.functions.aging_rules import (
     remaining,
 )
 from ledgerflow.model import AP, AR, MONEY, Ledger, Side
+from ledgerflow.operators.lineage import lookup_side
 
 
 def live(df: DataFrame) -> DataFrame:
@@ -41,6 +42,16 @@ def unique_payments(payments: DataFrame) -> DataFrame:
     return live(payments).dropDuplicates(["payment_id"])
 
 
+def with_invoices(ledger: Ledger, side: Side, invoices: DataFrame) -> Ledger:
+    """The ledger with only ``invoices`` on that side, and only their payments.
+
+    The payments are cut down where they are read, before any shuffle.
+    """
+    ids = lookup_side(invoices.select("invoice_id"), materialize=False)
+    payments = ledger.payments(side).join(ids, "invoice_id", "left_semi")
+    return ledger.with_tables(**{side.invoices: invoices, side.payments: payments})
+
+
 def paid_totals(payments: DataFrame, up_to: dt.date | None = None) -> DataFrame:
     """Sum of live payments per invoice, optionally only those dated up to a date.
 
@@ -176,9 +187,10 @@ def aging_as_of(
 ) -> DataFrame:
     """The aging report as it stood on ``report_date``, for one partner or all,
     sorted by partner code, invoice date and invoice number."""
-    df = aging_as_of_rows(ledger, side, report_date)
     if partner_id is not None:
-        df = df.filter(F.col(side.partner_id) == F.lit(partner_id))
+        own = ledger.invoices(side).filter(F.col(side.partner_id) == F.lit(partner_id))
+        ledger = with_invoices(ledger, side, own)
+    df = aging_as_of_rows(ledger, side, report_date)
     return df.select(*report_columns(side)).orderBy(side.partner_code, "invoice_date", "invoice_number")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import code_key
 from ledgerflow.model import TOTAL, Ledger, Side
-from ledgerflow.operators.aging import invoice_balances, live
+from ledgerflow.operators.aging import invoice_balances, live, with_invoices
 from ledgerflow.operators.fifo import fifo_running
 from ledgerflow.operators.lineage import lookup_side
 
@@ -22,8 +22,8 @@ def open_invoices(ledger: Ledger, side: Side, partners: DataFrame | None = None)
     """
     if partners is not None:
         ids = lookup_side(partners.select(side.partner_id).distinct(), materialize=False)
-        ledger = ledger.with_tables(
-            **{side.invoices: ledger.invoices(side).join(ids, side.partner_id, "left_semi")}
+        ledger = with_invoices(
+            ledger, side, ledger.invoices(side).join(ids, side.partner_id, "left_semi")
         )
     rows = invoice_balances(ledger, side, None, _OPEN_COLS + [side.partner_id])
     return rows.filter(F.col("remaining_amount") > 0)
@@ -31,10 +31,11 @@ def open_invoices(ledger: Ledger, side: Side, partners: DataFrame | None = None)
 
 def open_items(ledger: Ledger, side: Side, partner_code: str | None = None) -> DataFrame:
     """Open invoices per partner in FIFO order (invoice_date, then invoice_id)."""
-    items = open_invoices(ledger, side)
+    partners = None
     if partner_code is not None:
-        items = items.filter(code_key(side.partner_code) == code_key(F.lit(partner_code)))
-    items = items.select(
+        wanted = code_key(side.partner_code) == code_key(F.lit(partner_code))
+        partners = ledger.partners(side).filter(wanted)
+    items = open_invoices(ledger, side, partners).select(
         side.partner_id,
         side.partner_code,
         "invoice_id",

@@ -45,9 +45,10 @@ def settled_invoices(ledger: Ledger, settled_by: dt.date | None = None) -> DataF
         .join(live(ledger.customers).select("customer_id"), "customer_id", "inner")
         .select("invoice_id", "customer_id", "invoice_date", "due_date", "total_amount")
     )
-    pays = unique_payments(ledger.ar_payments).select("invoice_id", "payment_id", "payment_date", "amount_paid")
+    pays = ledger.ar_payments
     if settled_by is not None:
         pays = pays.filter(F.col("payment_date") <= date_lit(settled_by))
+    pays = unique_payments(pays).select("invoice_id", "payment_id", "payment_date", "amount_paid")
     w = Window.partitionBy("invoice_id").orderBy("payment_date", "payment_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -107,6 +108,6 @@ def predict(ledger: Ledger, today: dt.date, model: DataFrame, prior: int) -> Dat
 
 
 def payment_delay_forecast(ledger: Ledger, today: dt.date) -> DataFrame:
-    settled = settled_invoices(ledger)
+    settled = settled_invoices(ledger, settled_by=today)
     prior = overall_median(settled)
     return predict(ledger, today, fit(settled, prior), prior)

@@ -9,6 +9,8 @@ loss of executors) and returns a DataFrame that reads it back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -28,25 +30,28 @@ def cut(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-# Largest lookup side, in rows, that is sent whole to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest lookup side, in bytes, that is sent whole to every executor.
+BROADCAST_MAX_BYTES = 32 << 20
+# What a value takes in memory besides its text.
+VALUE_BYTES = 16
 
 
 def lookup_side(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = True
+    df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, materialize: bool = True
 ) -> DataFrame:
     """Materialises the small side of a lookup join and broadcasts it only when
-    its measured row count is within ``max_rows``; beyond that it is returned
-    as is and the join shuffles both sides (with adaptive skew splitting).
+    its measured size is within ``max_bytes``; beyond that it is returned as is
+    and the join shuffles both sides (with adaptive skew splitting).
 
     Used where one side is derived from the input batch (requests, submissions,
     touched invoices) and the other is a full ledger table, so that the ledger
     table is filtered in place instead of being shuffled.  With ``materialize``
     the side is checkpointed first (for sides that are costly to compute);
-    without it, it is only counted and computed again for the join (for sides
+    without it, it is only measured and computed again for the join (for sides
     read straight from small or already materialised inputs).
     """
-    from pyspark.sql import functions as F
-
     pinned = cut(df) if materialize else df
-    return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
+    texts = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) for f in df.schema if f.dataType == T.StringType()]
+    row_bytes = sum(texts, F.lit(VALUE_BYTES * len(df.columns)))
+    measured = pinned.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0
+    return F.broadcast(pinned) if measured <= max_bytes else pinned

@@ -5,12 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.model import AP, AR, SCHEMAS, Ledger, Side
-from ledgerflow.operators.fifo import ordered_running
-from ledgerflow.operators.lineage import lookup_side
+from ledgerflow.model import AP, AR, SCHEMAS, Ledger
+from ledgerflow.operators.lineage import cut, lookup_side
 
 # Values a table fills in when a new row leaves the column out.
 DEFAULTS = {
@@ -41,20 +40,34 @@ def apply_defaults(rows: DataFrame, table: str, now: dt.datetime) -> DataFrame:
     return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def assign_ids(
-    rows: DataFrame,
-    id_col: str,
-    floor: DataFrame,
-    partition: Sequence[str],
-    slices: Sequence[str],
-    ties: Sequence[str],
-) -> DataFrame:
-    """Ids continuing ``floor`` (per ``partition``: column ``max_id``) in the order
-    ``slices + ties``, ranked in two levels so no single task ranks all rows."""
-    ranked = ordered_running(rows, partition, slices, ties, None, "_rank")
-    return ranked.join(F.broadcast(floor), list(partition), "inner").withColumn(
-        id_col, F.col("max_id") + F.col("_rank")
-    ).drop("_rank", "max_id")
+def assign_ids(rows: DataFrame, id_col: str, floors: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Adds ids that continue each side's largest one in the given order.
+
+    ``floors`` has one row per side (side, max_id); ``order`` must tell a side's
+    rows apart.  Rows are sorted over range partitions and keep their place in
+    them; only the partitions' row counts are added up in one task.
+    """
+    keys = ["side", *order]
+    placed = cut(
+        rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+    )
+    # The upper bits of a place are its partition, the lower 33 bits the row's number there.
+    part = F.shiftright("_place", 33)
+    before = Window.partitionBy("side").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        placed.groupBy("side", part.alias("_part"))
+        .agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .join(F.broadcast(floors), "side")
+        .select("side", "_part", (F.col("max_id") + F.col("_before") + 1 - F.col("_first")).alias("_shift"))
+    )
+    # At most one row per side and partition, so it is broadcast.
+    return (
+        placed.withColumn("_part", part)
+        .join(F.broadcast(cut(starts)), ["side", "_part"])
+        .withColumn(id_col, F.col("_place") + F.col("_shift"))
+        .drop("_place", "_part", "_shift")
+    )
 
 
 def side_floors(ledger: Ledger, kind: str, id_col: str) -> DataFrame:
@@ -112,15 +125,6 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(latest: DataFrame) -> DataFrame:
-    """Keeps, per field, the later of two change states (state rows of the same key)."""
-    return latest.groupBy("side", "invoice_id").agg(
-        F.max("status").alias("status"),
-        F.max("description").alias("description"),
-        F.max("is_deleted").alias("is_deleted"),
-    )
-
-
 def apply_invoice_changes(
     ledger: Ledger, latest: DataFrame, now: dt.datetime
 ) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -157,7 +161,3 @@ def set_status(invoices: DataFrame, changes: DataFrame, now: dt.datetime) -> Dat
     return update_rows(
         invoices, changes.select("invoice_id", F.col("status_after").alias("status")), "invoice_id", now
     )
-
-
-def side_payments(payments: DataFrame, side: Side) -> DataFrame:
-    return payments.filter(F.col("side") == side.name)

@@ -202,8 +202,7 @@ def netting_history(ledger: Ledger) -> DataFrame:
     parts = []
     for side in SIDES:
         parts.append(
-            unique_payments(ledger.payments(side))
-            .filter(F.col("payment_method") == "Netting")
+            unique_payments(ledger.payments(side).filter(F.col("payment_method") == "Netting"))
             .select(F.lit(side.name).alias("side"), "reference_number", "payment_date", "amount_paid")
         )
     both = parts[0].unionByName(parts[1])

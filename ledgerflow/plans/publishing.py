@@ -55,10 +55,8 @@ def _netting_changes(
     )
     payments = netting.netting_payments(ledger, run, order[0])
     floors = maintenance.side_floors(ledger, "payments", "payment_id")
-    numbered = cut(
-        maintenance.assign_ids(
-            payments, "payment_id", floors, ["side"], [order[0], "invoice_date"], ["invoice_id"]
-        )
+    numbered = maintenance.assign_ids(
+        payments, "payment_id", floors, [order[0], "invoice_date", "invoice_id"]
     )
     appended, replaced = {}, {}
     changes = netting.status_changes(run)
@@ -287,7 +285,7 @@ def intake_accepted(
     store = open_store(spark, location, "intake_accepted")
     ledger = store.read()
     decided = cut(intake.decide(ledger, read_table(spark, location, "submissions")))
-    accepted = cut(intake.accepted_invoices(ledger, decided, now))
+    accepted = intake.accepted_invoices(ledger, decided, now)
     store.publish(
         appended={
             side.invoices: intake.as_invoice_rows(accepted, side.name) for side in (AR, AP)

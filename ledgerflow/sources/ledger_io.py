@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -174,6 +175,18 @@ class _FileSystem:
         finally:
             stream.close()
 
+    def create_new(self, p: str) -> bool:
+        """Creates an empty file; False if it exists already."""
+        if self.exists(p):
+            return False
+        try:
+            self._fs.create(self._path(p), False).close()
+        except Py4JJavaError as error:
+            if "AlreadyExists" in error.java_exception.getClass().getName():
+                return False
+            raise
+        return True
+
     def publish_text(self, p: str, text: str) -> None:
         """Writes text under a temporary name, then renames it to ``p`` in one step."""
         tmp = f"{p}.{uuid.uuid4().hex}.tmp"
@@ -189,6 +202,10 @@ class _FileSystem:
 MANIFEST = "_MANIFEST.json"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer published a version that this one does not build on."""
+
+
 class LedgerStore:
     """Versioned ledger under one root folder; see the module docstring."""
 
@@ -197,6 +214,7 @@ class LedgerStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self._fs = _FileSystem(spark, self.root)
+        self._seen: str | None = None  # the version that changes are based on
 
     def _versions_dir(self) -> str:
         return f"{self.root}/versions"
@@ -218,6 +236,7 @@ class LedgerStore:
 
     def read(self, version: str | None = None) -> Ledger:
         entry = self.manifest(version)
+        self._seen = entry["version"]
         return Ledger(
             **{
                 name: read_paths(self.spark, name, entry["tables"][name], entry["format"], False)
@@ -256,8 +275,11 @@ class LedgerStore:
         ``replaced`` tables are rewritten in full, ``appended`` ones gain a new file
         set next to their existing files, ``extra`` side tables travel with the
         version.  Everything is written before the manifest appears.
+
+        Raises :class:`ConcurrentWrite`, publishing nothing, if another writer has
+        published since this store was last read.
         """
-        base = self.manifest()
+        base = self.manifest(self._seen)
         version = self._new_version()
         vdir = f"{self._versions_dir()}/{version}"
         tables = {name: list(paths) for name, paths in base["tables"].items()}
@@ -274,9 +296,21 @@ class LedgerStore:
             path = f"{vdir}/{name}.{self.fmt}"
             write_table(df, path, self.fmt)
             extras[name] = path
+        self._claim_successor(base["version"])
         return self._commit(version, tables, extras, self.fmt, info or {})
 
+    def _claim_successor(self, version: str) -> None:
+        """Only one writer can follow a version: the first to create its claim file.
+
+        A writer that dies between its claim and its manifest leaves the claim
+        behind; delete the file it names to let others go on.
+        """
+        claim = f"{self._versions_dir()}/{version}/_FOLLOWED"
+        if self.latest() != version or not self._fs.create_new(claim):
+            raise ConcurrentWrite(f"version {version} has a successor already ({claim})")
+
     def _commit(self, version: str, tables: dict, extra: dict, fmt: str, info: dict) -> str:
         entry = {"version": version, "format": fmt, "tables": tables, "extra": extra, "info": info}
         self._fs.publish_text(f"{self._versions_dir()}/{version}/{MANIFEST}", json.dumps(entry))
+        self._seen = version
         return version
