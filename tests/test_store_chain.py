@@ -1,10 +1,11 @@
 import pytest
 
+from ledgerflow.model import INPUT_SCHEMAS
 from ledgerflow.operators.maintenance import assign_ids
 from ledgerflow.plans import jobs, publishing
 from ledgerflow.plans.workspace import new_run_dir
 from ledgerflow.sources.ledger_io import ConcurrentWrite, LedgerStore, read_ledger, write_ledger
-from tests.conftest import customer, invoice, make_ledger, payment, supplier
+from tests.conftest import STAMP, customer, invoice, make_ledger, payment, supplier
 
 
 def test_jobs_go_on_from_a_published_ledger(spark):
@@ -59,9 +60,8 @@ def test_appended_payments_have_ids_and_defaults(spark):
     )
     location = new_run_dir(spark, "plain")
     write_ledger(ledger, location)
-    requests = [(1, "CUST-001", "SUPP-001", None)]
-    schema = "request_id long, customer_code string, supplier_code string, netting_date date"
-    spark.createDataFrame(requests, schema).write.parquet(f"{location}/netting_requests.parquet")
+    requests = [(1, STAMP, "CUST-001", "SUPP-001", None)]
+    spark.createDataFrame(requests, INPUT_SCHEMAS["netting_requests"]).write.parquet(f"{location}/netting_requests.parquet")
     paid = publishing.append_payments(spark, location).collect()
     assert sorted((p.side, p.payment_id, p.invoice_id, int(p.amount_paid)) for p in paid) == [
         ("AP", 1, 9, 120), ("AR", 41, 2, 100), ("AR", 42, 1, 20),
