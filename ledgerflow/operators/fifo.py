@@ -41,7 +41,7 @@ def ordered_running(
     aggs = [F.max("_n_in").alias("_n_slice")]
     if value is not None:
         inner = inner.withColumn("_s_in", F.sum(value).over(w_in).cast(TOTAL))
-        aggs.append(F.max("_s_in").alias("_s_slice"))
+        aggs.append(F.sum(value).cast(TOTAL).alias("_s_slice"))
     slice_rows = inner.groupBy(*part, *sl).agg(*aggs)
     w_slices = (
         Window.partitionBy(*part) if part else Window.partitionBy(F.lit(0))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import code_key
-from ledgerflow.model import PAYMENT_METHODS, SCHEMAS, STATUS_DOMAIN, TABLES, Ledger
+from ledgerflow.model import PAYMENT_METHODS, SCHEMAS, SIDES, STATUS_DOMAIN, TABLES, Ledger
+from ledgerflow.operators.aging import live
 from ledgerflow.operators.lineage import lookup_side
 
 # Columns that may be null.
@@ -150,3 +151,33 @@ def violation_summary(found: DataFrame) -> DataFrame:
     return found.groupBy("table_name", "rule", "column_name").agg(
         F.count(F.lit(1)).alias("violations")
     )
+
+
+def payment_anomalies(ledger: Ledger, late_days: int = 30) -> DataFrame:
+    """Live payments without a live invoice, dated before it, or recorded more than
+    ``late_days`` days after their date; one row per payment and anomaly."""
+    found = []
+    for side in SIDES:
+        payments = live(ledger.payments(side)).repartition("invoice_id").dropDuplicates(["invoice_id", "payment_id"])
+        invoices = ledger.invoices(side).select("invoice_id", "invoice_date", F.col("is_deleted").alias("_gone"))
+        early = F.datediff("invoice_date", "payment_date")
+        late = F.datediff(F.to_date("created_at"), "payment_date")
+        rules = [
+            ("MISSING_INVOICE", F.col("_gone").isNull(), F.lit(None)),
+            ("DELETED_INVOICE", F.col("_gone"), F.lit(None)),
+            ("BEFORE_INVOICE", early > 0, early),
+            ("RECORDED_LATE", late > late_days, late),
+        ]
+        hits = F.array_compact(F.array(*[
+            F.when(broken, F.struct(F.lit(name).alias("anomaly"), days.cast("int").alias("days")))
+            for name, broken, days in rules
+        ]))
+        found.append(
+            payments.join(invoices, "invoice_id", "left")
+            .select("*", F.explode(hits).alias("_hit"))
+            .select(
+                F.lit(side.name).alias("side"), "payment_id", "_hit.anomaly", "payment_number", "invoice_id",
+                "payment_date", "amount_paid", "_hit.days",
+            )
+        )
+    return found[0].unionByName(found[1])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.model import AP, AR
 from ledgerflow.operators import aging as aging_ops
-from ledgerflow.operators import balances, delay_model, intake, netting, notices, quality, reports
+from ledgerflow.operators import balances, collections, delay_model, intake, netting, notices, quality, reports
 from ledgerflow.sources.ledger_io import read_ledger, read_table
 
 # Default valuation date: the close of the books the jobs are usually run on.
@@ -368,3 +368,46 @@ def overdue_customers_approx(
 def payment_delay_model(spark: SparkSession, location: str, today: dt.date = VALUATION_DATE) -> DataFrame:
     """Expected payment date of every open sales invoice, learned from settled ones."""
     return delay_model.payment_delay_forecast(read_ledger(spark, location), today)
+
+
+# ---------------------------------------------------------------- collections
+
+def credit_hold_candidates(spark: SparkSession, location: str, today: dt.date = VALUATION_DATE) -> DataFrame:
+    """Customers over their credit limit with receivables more than 60 days overdue."""
+    return collections.credit_hold_candidates(read_ledger(spark, location), today)
+
+
+def dso_by_customer(
+    spark: SparkSession, location: str, from_month: dt.date = HISTORY_FROM, to_month: dt.date = HISTORY_TO
+) -> DataFrame:
+    """Days sales outstanding per customer and month."""
+    return collections.days_sales_outstanding(read_ledger(spark, location), from_month, to_month)
+
+
+def ar_bucket_migration(
+    spark: SparkSession, location: str, from_month: dt.date = HISTORY_FROM, to_month: dt.date = HISTORY_TO
+) -> DataFrame:
+    """How receivables move between aging buckets from month end to month end."""
+    return collections.bucket_migration(read_ledger(spark, location), from_month, to_month)
+
+
+def customer_statements(
+    spark: SparkSession,
+    location: str,
+    from_date: dt.date = dt.date(2026, 4, 1),
+    to_date: dt.date = VALUATION_DATE,
+) -> DataFrame:
+    """Statement of account of every customer over a period, by default the last quarter."""
+    return collections.customer_statements(read_ledger(spark, location), from_date, to_date)
+
+
+def cash_forecast(
+    spark: SparkSession, location: str, today: dt.date = VALUATION_DATE, weeks: int = 13
+) -> DataFrame:
+    """Weekly receipts to expect, against invoices falling due on both sides."""
+    return collections.cash_forecast(read_ledger(spark, location), today, weeks)
+
+
+def payment_anomalies(spark: SparkSession, location: str, late_days: int = 30) -> DataFrame:
+    """Payments that do not fit their invoice or were recorded late."""
+    return quality.payment_anomalies(read_ledger(spark, location), late_days)

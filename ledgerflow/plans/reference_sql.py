@@ -9,6 +9,7 @@ checked against plain-Python models instead.
 from __future__ import annotations
 
 from ledgerflow.operators import aging_sql as A
+from ledgerflow.operators import collections_sql as C
 from ledgerflow.operators import intake_sql as I
 from ledgerflow.operators import maintenance_sql as M
 from ledgerflow.operators import netting_sql as N
@@ -45,6 +46,7 @@ def reference_queries() -> dict[str, str]:
     def open_items(side: str) -> str:
         return A.OPEN_ITEMS.format(aging=live_aging(side, today), code_filter="", **_side(side))
 
+    months = {"from_month": jobs.HISTORY_FROM.isoformat(), "to_month": jobs.HISTORY_TO.isoformat()}
     return {
         "ar_aging": ar,
         "ap_aging": ap,
@@ -95,6 +97,11 @@ def reference_queries() -> dict[str, str]:
         ),
         "top_overdue_customers": R.TOP_OVERDUE.format(ar=ar, k=20),
         "monthly_cash_flow": R.CASH_FLOW,
+        "credit_hold_candidates": C.CREDIT_HOLDS.format(ar=ar),
+        "dso_by_customer": C.DSO.format(**months),
+        "ar_bucket_migration": C.BUCKET_MIGRATION.format(**months),
+        "customer_statements": C.STATEMENTS.format(from_date="2026-04-01", to_date=today, **months),
+        "payment_anomalies": C.PAYMENT_ANOMALIES.format(late_days=30),
         "constraint_violations": Q.violations_sql(),
         "constraint_summary": Q.summary_sql(),
     }

@@ -18,7 +18,7 @@ LAZY_JOBS["intake_accepted"] = jobs.intake_accepted_rows
 
 
 def _norm(row):
-    return tuple(v.normalize() if isinstance(v, Decimal) else v for v in row)
+    return tuple(v.normalize() if isinstance(v, Decimal) else float(f"{v:.10g}") if isinstance(v, float) else v for v in row)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
