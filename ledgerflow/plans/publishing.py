@@ -12,14 +12,16 @@ back from the published version, which also cuts the lineage.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.model import AP, AR, SCHEMAS, TABLES, Ledger
+from ledgerflow.model import AP, AR, SCHEMAS, SIDES, TABLES, Ledger
 from ledgerflow.operators.lineage import cut
-from ledgerflow.operators import intake, maintenance, netting
+from ledgerflow.operators import intake, maintenance, netting, settlement
+from ledgerflow.operators.aging import aging
 from ledgerflow.plans.jobs import RUN_STAMP, VALUATION_DATE
 from ledgerflow.plans.workspace import new_run_dir
 from ledgerflow.sources.ledger_io import LedgerStore, read_table
@@ -76,13 +78,15 @@ def netting_requests_batch(
     location: str,
     run_date: dt.date = VALUATION_DATE,
     now: dt.datetime = RUN_STAMP,
+    inputs: str | None = None,
 ) -> DataFrame:
     """Executes the stored netting requests in order and publishes the new ledger:
     netting payments appended, touched invoices' status and stamp updated.
-    Returns one outcome row per request."""
+    Returns one outcome row per request.  ``inputs`` is the folder of the
+    requests, if it is not the ledger's."""
     store = open_store(spark, location, "netting_requests_batch")
     ledger = store.read()
-    requests = read_table(spark, location, "netting_requests")
+    requests = read_table(spark, inputs or location, "netting_requests")
     run = netting.run_requests(ledger, requests, run_date)
     outcomes = run.outcomes
     appended, replaced, new_payments = _netting_changes(ledger, run, now, ["request_id"])
@@ -223,7 +227,6 @@ def netting_before_after(
     """Balance, bucket and stored status of both partners' invoices before and
     after netting the pair."""
     from ledgerflow.functions.keys import code_key
-    from ledgerflow.operators.aging import aging
 
     store = open_store(spark, location, "netting_before_after")
     before = store.read()
@@ -278,13 +281,19 @@ def netting_all_pairs(
 
 
 def intake_accepted(
-    spark: SparkSession, location: str, now: dt.datetime = RUN_STAMP
+    spark: SparkSession,
+    location: str,
+    now: dt.datetime = RUN_STAMP,
+    inputs: str | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Validates the stored submissions, appends the accepted ones as invoices and
-    publishes them together with the rejects.  Returns the accepted rows."""
+    publishes them together with the rejects.  Returns the accepted rows.
+    ``inputs`` is the folder of the submissions, if it is not the ledger's, and
+    ``fmt`` their format: parquet, csv or json."""
     store = open_store(spark, location, "intake_accepted")
     ledger = store.read()
-    decided = cut(intake.decide(ledger, read_table(spark, location, "submissions")))
+    decided = cut(intake.decide(ledger, read_table(spark, inputs or location, "submissions", fmt)))
     accepted = intake.accepted_invoices(ledger, decided, now)
     store.publish(
         appended={
@@ -295,12 +304,15 @@ def intake_accepted(
     return store.read_extra("intake_accepted")
 
 
-def update_touch(spark: SparkSession, location: str, now: dt.datetime = RUN_STAMP) -> DataFrame:
+def update_touch(
+    spark: SparkSession, location: str, now: dt.datetime = RUN_STAMP, inputs: str | None = None
+) -> DataFrame:
     """Applies the stored invoice change records to both invoice tables, stamping
-    every matched row, and publishes them.  Returns the matched rows."""
+    every matched row, and publishes them.  Returns the matched rows.  ``inputs``
+    is the folder of the change records, if it is not the ledger's."""
     store = open_store(spark, location, "update_touch")
     ledger = store.read()
-    updates = read_table(spark, location, "invoice_updates")
+    updates = read_table(spark, inputs or location, "invoice_updates")
     latest = maintenance.latest_changes(updates)
     tables, touched = maintenance.apply_invoice_changes(ledger, latest, now)
     store.publish(replaced=tables, extra={"invoice_changes": touched})
@@ -334,3 +346,88 @@ def ledger_roundtrip(spark: SparkSession, location: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_written bigint, identical boolean"
     )
+
+
+def supplier_payment_run(
+    spark: SparkSession,
+    location: str,
+    pay_date: dt.date = VALUATION_DATE,
+    days: int = 5,
+    budget: Decimal | None = None,
+    now: dt.datetime = RUN_STAMP,
+) -> DataFrame:
+    """Pays the purchase invoices that are overdue or due within ``days`` days, within
+    the budget, and publishes the payments and the invoices' new status."""
+    store = open_store(spark, location, "supplier_payment_run")
+    ledger = store.read()
+    paid = cut(settlement.due_payments(ledger, pay_date, days, budget))
+    rows = paid.drop("supplier_id", "status_after").withColumn(
+        "payment_number", F.concat(F.lit("PAY-AP-RUN-"), F.col("payment_id").cast("string"))
+    )
+    store.publish(
+        appended={AP.payments: maintenance.apply_defaults(rows, AP.payments, now)},
+        replaced={AP.invoices: maintenance.set_status(ledger.ap_invoices, paid, now)},
+        extra={"payment_run": paid},
+    )
+    return store.read_extra("payment_run")
+
+
+def apply_receipts(spark: SparkSession, location: str, now: dt.datetime = RUN_STAMP) -> DataFrame:
+    """Settles sales invoices anew, oldest first, with the money each customer paid.
+
+    The published ledger has one payment per receipt and invoice in place of the
+    stored ones; money that found no invoice is kept per customer in
+    ``unused_receipts``.
+    """
+    store = open_store(spark, location, "apply_receipts")
+    ledger = store.read()
+    applied = cut(settlement.apply_receipts(ledger, settlement.received_money(ledger)))
+    settled = applied.filter("invoice_id IS NOT NULL").withColumn("side", F.lit(AR.name))
+    floors = spark.range(1).select(F.lit(AR.name).alias("side"), F.lit(0).cast("long").alias("max_id"))
+    numbered = maintenance.assign_ids(settled, "payment_id", floors, ["applied_on", "receipt_id", "invoice_id"])
+    rows = numbered.select(
+        "payment_id", F.concat(F.lit("PAY-AR-RCPT-"), F.col("payment_id").cast("string")).alias("payment_number"),
+        "invoice_id", F.col("applied_on").alias("payment_date"), F.col("allocated").alias("amount_paid"),
+    )
+    unused = applied.filter("invoice_id IS NULL").groupBy("customer_id").agg(F.sum("allocated").alias("unused"))
+    store.publish(
+        replaced={AR.payments: maintenance.apply_defaults(rows, AR.payments, now)},
+        extra={"applied_receipts": applied, "unused_receipts": unused},
+    )
+    return store.read_extra("applied_receipts")
+
+
+def daily_close(
+    spark: SparkSession,
+    location: str,
+    run_date: dt.date = VALUATION_DATE,
+    now: dt.datetime = RUN_STAMP,
+    inputs: str | None = None,
+    target: str | None = None,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """The day's work in one go: loads invoice forms, merges changes, nets companies,
+    and returns both agings of the resulting ledger.
+
+    ``location`` is a plain ledger, closed into a new store at ``target``, or a
+    store, which gets new versions.  Each step publishes one, so a failed step
+    leaves the versions before it as they were.  ``inputs`` is the folder of the
+    day's inputs, by default ``location``; submissions may be in any ``fmt``.
+    """
+    inputs = inputs or location
+    root = location
+    if LedgerStore(spark, location).latest() is None:
+        root = target or new_run_dir(spark, "daily_close")
+        create_store(spark, location, root)
+    intake_accepted(spark, root, now, inputs, fmt)
+    update_touch(spark, root, now, inputs)
+    netting_requests_batch(spark, root, run_date, now, inputs)
+    ledger = LedgerStore(spark, root).read()
+    agings = [
+        aging(ledger, side, run_date).select(
+            F.lit(side.name).alias("side"), "invoice_id", "invoice_number", F.col(side.partner_id).alias("partner_id"), "due_date",
+            "invoice_amount", "paid_amount", "remaining_amount", "overdue_days", "aging_bucket", "status",
+        )
+        for side in SIDES
+    ]
+    return agings[0].unionByName(agings[1])
