@@ -1,15 +1,18 @@
 """Finding and redacting personal data.
 
 Fixed patterns with validity checks find e-mail addresses, IP addresses, card
-and phone numbers.  Generous generators then propose further spans: tokens that
-mix letters and digits, and grouped digits.  Gradient-boosted trees rate a
-proposal by its format and context, and a threshold calibrated on held-out
+and phone numbers.  Whatever a name such as ``password`` or ``token`` assigns is
+private too, in any length and spelling.  Generous generators then propose
+further spans: tokens that mix letters and digits, and grouped digits.
+
+A proposal is private if it has a sign of it: a word such as ``call`` or
+``passport`` or an assigning name before it, or the format of a phone number,
+a national id or an issued access key.  Gradient-boosted trees learn from the
+signed proposals how such values look, and judge those without a sign; checked
+phone numbers without their country code are further examples.  The trees see
+neither words nor names before a value.  A threshold calibrated on held-out
 proposals decides.  The trees are written out as a column expression, so texts
 are judged where they are read, without a shuffle and without Python.
-
-The learner's labels come from the texts: a proposed number is private where a
-checked pattern agrees with it, a proposed token where a name such as
-``password`` or ``token`` assigns it.  The rated features leave both signs out.
 """
 
 from __future__ import annotations
@@ -32,13 +35,32 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Phone numbers with an area code, and national ids of the form 3-2-4.
+GROUPED = (
+    r"(?:\([0-9]{2,5}\)[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}|[0-9]{3}[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})"
+    r"(?![0-9]|[.-][0-9])"
+)
 PROPOSALS = {
     "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+",
-    "number": r"(?<![0-9])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+",
+    "number": rf"(?<![0-9A-Za-z])(?:{GROUPED}|\(?[0-9](?:[\x20().-]{{0,2}}[0-9]){{6,}}+)",
 }
 ASSIGNED = r"(?i)(?:password|passwd|pwd|token|secret|key)\s*[=:]\s*[\"']?$"
-FEATURES = ("length", "digits", "capitals", "separators", "distinct", "assigned", "quoted", "groups")
-CONTEXT = 24
+ISSUED = (
+    r"^(?:A[KS]IA[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{20,}|github_pat_[0-9A-Za-z_]{20,}|glpat-[0-9A-Za-z_-]{16,}"
+    r"|xox[abprs]-[0-9A-Za-z-]{10,}|[rs]k[-_][0-9A-Za-z_-]{16,}|AIza[0-9A-Za-z_-]{30,})$"
+)
+PERSONAL = (
+    r"(?i)\b(?:call|tel|telephone|telefon|phone|mobile|cell|fax|whatsapp|ssn|social security|passport|national id|identity)\b"
+    r"[^\p{L}\p{N}]{0,4}(?:(?:card|number|no|nr|us|me|is|at|on)\b[^\p{L}\p{N}]{0,4}){0,3}$"
+)
+NAME = (
+    r"(?i:passw(?:or[dt]|d)|passphrase|passcode|pwd|kennwort|contrase\x{f1}a|mot de passe|secret|token|(?:api|access|private|secret)[\x20_-]?key)"
+    r"[\"']?[\x20\t]{0,9}[=:]{1,2}[\x20\t]{0,9}"
+)
+NAMED_VALUE = NAME + r"""(?:"[^"\r\n]++"|'[^'\r\n]++'|["']?[^\s"']*[^\s"'.,;:)\]}>])"""
+COUNTRY_CODE = r"^\+(?:[0-9]{1,3}[^0-9]+|[0-9]{2})"
+FEATURES = ("length", "digits", "capitals", "separators", "distinct", "switches", "words", "groups")
+CONTEXT = 48
 
 
 def _matches(text: Column, values: Column, pattern: str) -> Column:
@@ -81,12 +103,14 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    """Adds ``base`` (checked spans) and ``proposed`` (rated features of the rest).
+    """Adds ``base`` (checked spans), ``named`` (assigned values outside these),
+    ``proposed`` (rated features of the rest) and ``examples`` (the same of
+    phone numbers without their country code).
 
     Columns of ``docs`` are kept inside the struct ``document``.
     """
     rows = docs.select(F.struct("*").alias("document"), text_or_empty(F.col("text")).alias("text"))
-    patterns = PATTERNS | PROPOSALS
+    patterns = PATTERNS | PROPOSALS | {"named": NAMED_VALUE}
     clue = {"email": "@", "phone": "+"}
     found = rows.select("*", *[
         (F.when(F.contains(F.col("text"), F.lit(clue[k])), F.regexp_extract_all("text", F.lit(p), F.lit(0)))
@@ -98,27 +122,52 @@ def _with_spans(docs: DataFrame) -> DataFrame:
     def labelled(kind: str) -> Column:
         return F.transform(F.filter(kind, lambda m: _valid(kind, m["value"])), lambda m: F.struct(F.lit(kind).alias("kind"), m["start"], m["end"]))
 
-    based = placed.select("document", "text", *PROPOSALS, F.concat(*map(labelled, PATTERNS)).alias("base"))
+    def place(start: Column, end: Column, value: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+
+    local = F.transform(F.filter("phone", lambda m: _valid("phone", m["value"])), lambda m: place(
+        m["start"] + F.length(F.regexp_extract(m["value"], COUNTRY_CODE, 0)), m["end"], F.regexp_replace(m["value"], COUNTRY_CODE, "")))
+    values = F.transform("named", lambda m: F.struct(
+        (m["start"] + F.length(F.regexp_extract(m["value"], f"^{NAME}[\"']?", 0))).alias("start"),
+        (m["end"] - m["value"].rlike("[\"']$").cast("int")).alias("end")))
+    based = placed.select(
+        "document", "text", *PROPOSALS, local.alias("local"), values.alias("values"), F.concat(*map(labelled, PATTERNS)).alias("base")
+    )
+
+    def overlaps(spans: str, m: Column) -> Column:
+        return F.exists(spans, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
 
-    def rated(kind: str) -> Column:
+    def outside_base(m: Column) -> Column:
+        """What lies before the first and after the last checked span in an assigned value."""
+        inner = F.filter("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
+        first = F.coalesce(F.array_min(F.transform(inner, lambda b: b["start"])), m["end"])
+        last = F.coalesce(F.array_max(F.transform(inner, lambda b: b["end"])), m["end"])
+        piece = lambda start, end: F.struct(F.lit("secret").alias("kind"), start.alias("start"), end.alias("end"))
+        return F.filter(F.array(piece(m["start"], first), piece(last, m["end"])), lambda s: s["start"] < s["end"])
+
+    def rated(kind: str, places: str) -> Column:
         def features(m: Column) -> Column:
             value, text = m["value"], F.col("text")
             before = F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
+            signed = before.rlike(ASSIGNED) | value.rlike(ISSUED) if kind == "secret" else before.rlike(PERSONAL) | value.rlike(f"^{GROUPED}$")
             share = lambda drop: 1 - F.length(F.regexp_replace(value, drop, "")) / F.length(value)
-            agreed = F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
             return F.struct(
-                F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), agreed.alias("known"),
-                (before.rlike(ASSIGNED) if kind == "secret" else agreed).alias("private"),
+                F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
+                overlaps("base", m).alias("known"), overlaps("values", m).alias("named"),
+                (F.lit(True) if places == "local" else signed).alias("private"),
                 F.least(F.length(value), F.lit(99)).cast("double").alias("length"),
                 share("[0-9]+").alias("digits"), share("[A-Z]+").alias("capitals"), share("[^A-Za-z0-9]+").alias("separators"),
                 (F.size(F.array_distinct(F.split(value, ""))) / F.length(value)).alias("distinct"),
-                before.rlike(r"[=:]\s*[\"']?$").cast("double").alias("assigned"),
-                before.rlike(r"[\"'(]$").cast("double").alias("quoted"),
+                (F.size(F.split(value, "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")) / F.length(value)).alias("switches"),
+                share("[A-Za-z][a-z]{3,}").alias("words"),
                 F.size(F.split(value, r"[^0-9A-Za-z]+")).cast("double").alias("groups"),
             )
-        return F.transform(kind, features)
+        return F.transform(places, features)
 
-    return based.select("document", "text", "base", F.concat(*map(rated, PROPOSALS)).alias("proposed"))
+    return based.select(
+        "document", "text", "base", F.flatten(F.transform("values", outside_base)).alias("named"),
+        F.concat(*[rated(kind, kind) for kind in PROPOSALS]).alias("proposed"), rated("number", "local").alias("examples"),
+    )
 
 
 def _tree(node, row) -> Column:
@@ -130,13 +179,14 @@ def _tree(node, row) -> Column:
 
 
 def learn_judge(docs: DataFrame, rows: int = 20000, precision: float = 0.95):
-    """A function from a proposal to whether it is private, fitted on at most
-    ``rows`` proposals of the given texts, chosen by hash.
+    """A function from a proposal without a sign to whether it is private, fitted
+    on at most ``rows`` proposals and examples of the given texts, chosen by hash.
 
     The threshold is the lowest score at and above which held-out proposals
     reach ``precision``; without one, nothing is added.
     """
-    pool = _with_spans(docs).select(F.explode("proposed").alias("p")).select("p.*")
+    taught = F.concat(F.filter("proposed", lambda p: ~p["known"]), "examples")
+    pool = _with_spans(docs).select(F.explode(taught).alias("p")).select("p.*")
     pool = pool.select("private", "kind", *FEATURES, F.xxhash64("start", "end", *FEATURES).alias("turn")).orderBy("turn").limit(rows)
     sample = stage(pool.withColumn("label", F.col("private").cast("double")), "proposed-spans")
     grown, held = sample.filter("turn % 3 <> 0"), sample.filter("turn % 3 = 0")
@@ -166,10 +216,9 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     rows stay.
     """
     judge = learn_judge(docs)
-    chosen = F.filter("proposed", lambda p: ~p["known"] & judge(p))
-    return _with_spans(docs).select(
-        "document", "text", "base", F.transform(chosen, lambda p: F.struct(p["kind"], p["start"], p["end"])).alias("added")
-    )
+    chosen = F.filter("proposed", lambda p: ~p["known"] & ~p["named"] & (p["private"] | judge(p)))
+    added = F.concat("named", F.transform(chosen, lambda p: F.struct(p["kind"], p["start"], p["end"])))
+    return _with_spans(docs).select("document", "text", "base", added.alias("added"))
 
 
 def joined_spans(spans: Column) -> Column:
