@@ -10,6 +10,7 @@ without the learner.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -67,24 +68,24 @@ def _add_repeat_words(rows: DataFrame) -> DataFrame:
     return places.select(*kept, F.coalesce(total, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id, the five counts and the learner's features of every row.
+def text_statistics(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The keys, the five counts and the learner's features of every row.
 
     n_words; word_chars (code points in words); n_symbols; n_dup_lines (lines
     with a word that equal an earlier line); n_repeat_words (words in five-word
     windows found twice or more).  Null texts count as empty: all zero.
     """
     text = F.col("text")
-    base = docs.select("doc_id", text_or_empty(text).alias("text"))
+    base = docs.select(*keys, text_or_empty(text).alias("text"))
     # What is neither a small letter nor white space; most counts only need this.
     marked = base.select(
-        "doc_id",
+        *keys,
         word_list(text).alias("words"),
         F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "").alias("rest"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
     counted = marked.select(
-        "doc_id",
+        *keys,
         F.transform("words", lambda word: F.xxhash64(word)).alias("words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _count(F.col("rest"), SYMBOLS).alias("n_symbols"),
@@ -106,7 +107,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     done = _add_repeat_words(gramed)
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     return done.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        *keys, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         share("word_chars", "n_words").alias("mean_word"),
         share("n_symbols", "word_chars").alias("symbol_share"),
         share("n_dup_lines", "n_lines").alias("dup_line_share"),
@@ -206,14 +207,15 @@ def judged_by(rules: list[str]) -> Column:
     return chosen
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The statistics of every row, with base_failed, rule and kept.
 
     Rules are learned from the ``labels`` (doc_id, quality 0 or 1) of the given
     documents; null and contradicting labels are left out.  Without labels only
     the fixed rule rejects.  Ids and rows may repeat; nothing is removed here.
+    ``keys`` are the columns that the result keeps, doc_id among them.
     """
-    stats = stage(text_statistics(docs), "text-statistics")
+    stats = stage(text_statistics(docs, keys), "text-statistics")
     sure = labels.groupBy("doc_id").agg(F.min("quality").alias("low"), F.max("quality").alias("high")).filter("low = high")
     labelled = stats.join(sure.select("doc_id", (F.col("low") == 0).alias("bad")), "doc_id").select(
         "bad", *FEATURES, base_failed().alias("caught"), F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("part")
