@@ -35,6 +35,8 @@ BLOCKS = frozenset(
 )
 # Elements whose content is no text of the page.
 UNSEEN = frozenset("script style noscript template svg iframe textarea select button title head object canvas video audio".split())
+# Elements whose content has no tags: it ends at their own closing tag.
+CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "textarea")}
 FURNITURE = frozenset("nav header footer aside form menu dialog fieldset".split())
 # Words of class names, ids and roles that mark a block as no part of an article.
 FURNITURE_NAMES = frozenset(
@@ -73,10 +75,18 @@ def read_page(source: str) -> tuple[Node, list[tuple[int, str, int]]]:
             blocks.append((stack[-1].slot, joined, linked))
         text, linked = [], 0
 
-    for found in MARKUP.finditer(source):
+    unclosed: set[str] = set()
+    while found := MARKUP.search(source, at):
         begin, before = at, found.start()
         at = found.end()
         tag = (found[2] or "").lower()
+        raw = tag in CLOSING and tag not in unclosed and not found[1] and not found[3].endswith("/")
+        if raw:
+            if end := CLOSING[tag].search(source, at):
+                at = end.end()
+            else:
+                unclosed.add(tag)
+                raw = False
         if skip:
             if found[1] and tag == skip or skip == "head" and tag == "body":
                 skip = ""
@@ -87,7 +97,7 @@ def read_page(source: str) -> tuple[Node, list[tuple[int, str, int]]]:
             text.append(source[begin:before])
             linked += (before - begin) * in_link
         if tag in UNSEEN:
-            if not found[1] and not found[3].endswith("/"):
+            if not raw and not found[1] and not found[3].endswith("/"):
                 skip = tag
         elif tag == "a":
             in_link = not found[1]
