@@ -179,8 +179,12 @@ def _rebuilt(shape: list) -> Node:
     return node
 
 
-def content_nodes(template: Node) -> set[int]:
-    """Ids of the template's nodes that hold an article's text."""
+def content_nodes(template: Node) -> tuple[set[int], set[int], set[int]]:
+    """Ids of the template's nodes that can hold text of a page's article.
+
+    First all inside an article element, then those of them that are content,
+    then the content of pages that have no text in such an element.
+    """
     slots: list[tuple[Node, bool, bool]] = []
 
     def walk(node: Node, article: bool, furniture: bool) -> None:
@@ -194,11 +198,15 @@ def content_nodes(template: Node) -> set[int]:
 
     walk(template, False, False)
     free = [(node, article) for node, article, furniture in slots if not furniture]
-    inside = [node for node, article in free if article] or [node for node, _ in free]
-    varying = [node for node in inside if node.low != node.high]
-    constant = [] if varying and template.seen > 2 else inside
-    rare = [node for node in inside if node.low == node.high and 2 * node.seen <= template.seen]
-    return {id(node) for node in (*varying, *constant, *rare)}
+
+    def content(inside: list[Node]) -> set[int]:
+        varying = [node for node in inside if node.low != node.high]
+        constant = [] if varying and template.seen > 2 else inside
+        rare = [node for node in inside if node.low == node.high and 2 * node.seen <= template.seen]
+        return {id(node) for node in (*varying, *constant, *rare)}
+
+    articles = [node for node, article in free if article]
+    return {id(node) for node in articles}, content(articles), content([node for node, _ in free])
 
 
 STATS = "host string, shape string, pages long, slot array<int>, seen array<long>, chars array<long>, links array<long>, low array<long>, high array<long>"
@@ -225,11 +233,14 @@ def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The content slots of every shape, from rows sorted by host."""
-    host, template, shapes = None, Node(""), {}
+    host, template, shapes, filled = None, Node(""), {}, {}
 
     def done() -> pd.DataFrame:
-        content = content_nodes(template)
-        rows = [(host, zlib.crc32(shape.encode()), [slot for slot, node in places.items() if id(node) in content]) for shape, places in shapes.items()]
+        articles, in_articles, anywhere = content_nodes(template)
+        rows = []
+        for shape, places in shapes.items():
+            content = anywhere if articles.isdisjoint(id(places[slot]) for slot in filled[shape]) else in_articles
+            rows.append((host, zlib.crc32(shape.encode()), [slot for slot, node in places.items() if id(node) in content]))
         return pd.DataFrame(rows, columns=["host", "shape", "slots"])
 
     for batch in batches:
@@ -237,10 +248,11 @@ def _wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if row.host != host:
                 if shapes:
                     yield done()
-                host, template, shapes = row.host, Node(""), {}
+                host, template, shapes, filled = row.host, Node(""), {}, {}
             if row.shape not in shapes:
                 match(template, _rebuilt(json.loads(row.shape)), shapes.setdefault(row.shape, {}))
             template.seen += row.pages
+            filled.setdefault(row.shape, set()).update(row.slot)
             for slot, seen, chars, links, low, high in zip(row.slot, row.seen, row.chars, row.links, row.low, row.high, strict=True):
                 node = shapes[row.shape][slot]
                 if slot:
