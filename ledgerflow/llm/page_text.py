@@ -18,6 +18,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -211,6 +212,13 @@ def content_nodes(template: Node) -> tuple[set[int], set[int], set[int]]:
 
 STATS = "host string, shape string, pages long, slot array<int>, seen array<long>, chars array<long>, links array<long>, low array<long>, high array<long>"
 
+PARTIAL = (
+    "host string, part int, shape long, slot array<int>, node array<int>, filled array<int>, tree string, pages long, "
+    "seen array<long>, chars array<long>, links array<long>, low array<long>, high array<long>"
+)
+# A host's shapes are aligned in so many parts, and the parts' templates with each other.
+PARTS = 64
+
 
 def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Statistics of every slot, by host and shape of the page."""
@@ -231,48 +239,97 @@ def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in STATS.split(", ")])
 
 
+def _add(node: Node, seen: int, chars: int, links: int, low: int, high: int) -> None:
+    node.seen, node.chars, node.links = node.seen + seen, node.chars + chars, node.links + links
+    node.low = low if node.low is None else min(low, node.low)
+    node.high = high if node.high is None else max(high, node.high)
+
+
+def _stats(row) -> Iterator[tuple]:
+    return zip(row.slot, row.seen, row.chars, row.links, row.low, row.high, strict=True)
+
+
+def _partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Aligns each part of a host's shapes, from rows sorted by host, part and shape.
+
+    Gives a row for every shape, with its slots' nodes in the part's template,
+    and then one for the template, with its nodes as slots.
+    """
+    columns = [c.split()[0] for c in PARTIAL.split(", ")]
+    key, shape, template, places, filled, count = None, None, Node(""), {}, set(), 0
+
+    def shape_done() -> pd.DataFrame:
+        nonlocal count
+        for node in places.values():
+            if node is not template and not node.slot:
+                count += 1
+                node.slot = count
+        used = [places[slot].slot for slot in filled]
+        row = (*key, xxhash.xxh64_intdigest(shape) - (1 << 63), list(places), [n.slot for n in places.values()], used, None, 0, *[[]] * 5)
+        return pd.DataFrame([row], columns=columns)
+
+    def part_done() -> pd.DataFrame:
+        nodes, rest = [], [template]
+        while rest:
+            node = rest.pop()
+            rest += node.kids
+            if node.low is not None:
+                nodes.append(node)
+        stats = [[getattr(n, c) for n in nodes] for c in ("slot", "seen", "chars", "links", "low", "high")]
+        return pd.DataFrame([(*key, None, stats[0], [], [], json.dumps(template.shape()), pages, *stats[1:])], columns=columns)
+
+    pages = 0
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            if (row.host, row.part, row.shape) != (*(key or (None, None)), shape):
+                if key:
+                    yield shape_done().astype({"shape": "Int64"})
+                if key != (row.host, row.part):
+                    if key:
+                        yield part_done().astype({"shape": "Int64"})
+                    key, template, count, pages = (row.host, row.part), Node(""), 0, 0
+                shape, places, filled = row.shape, {}, set()
+                match(template, _rebuilt(json.loads(shape)), places)
+            pages += row.pages
+            filled.update(row.slot)
+            for slot, seen, *rest in _stats(row):
+                _add(places[slot], seen if slot else 0, *rest)
+    if key:
+        yield shape_done().astype({"shape": "Int64"})
+        yield part_done().astype({"shape": "Int64"})
+
+
 def _wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The content slots of every shape, from rows sorted by host."""
-    host, template, shapes, filled = None, Node(""), {}, {}
+    """The content nodes of every part's template, from rows sorted by host."""
+    host, template, parts = None, Node(""), {}
 
     def done() -> pd.DataFrame:
-        articles, in_articles, anywhere = content_nodes(template)
-        rows = []
-        for shape, places in shapes.items():
-            content = anywhere if articles.isdisjoint(id(places[slot]) for slot in filled[shape]) else in_articles
-            rows.append((host, zlib.crc32(shape.encode()), [slot for slot, node in places.items() if id(node) in content]))
-        return pd.DataFrame(rows, columns=["host", "shape", "slots"])
+        kinds = content_nodes(template)
+        rows = [(host, part, *[[slot for slot, node in places.items() if id(node) in kind] for kind in kinds]) for part, places in parts.items()]
+        return pd.DataFrame(rows, columns=["host", "part", "articles", "in_articles", "anywhere"])
 
     for batch in batches:
         for row in batch.itertuples(index=False):
             if row.host != host:
-                if shapes:
+                if parts:
                     yield done()
-                host, template, shapes, filled = row.host, Node(""), {}, {}
-            if row.shape not in shapes:
-                match(template, _rebuilt(json.loads(row.shape)), shapes.setdefault(row.shape, {}))
+                host, template, parts = row.host, Node(""), {}
+            places = parts.setdefault(row.part, {})
+            match(template, _rebuilt(json.loads(row.tree)), places)
             template.seen += row.pages
-            filled.setdefault(row.shape, set()).update(row.slot)
-            for slot, seen, chars, links, low, high in zip(row.slot, row.seen, row.chars, row.links, row.low, row.high, strict=True):
-                node = shapes[row.shape][slot]
-                if slot:
-                    node.seen += seen
-                node.chars, node.links = node.chars + chars, node.links + links
-                node.low = low if node.low is None else min(low, node.low)
-                node.high = high if node.high is None else max(high, node.high)
-    if shapes:
+            for slot, *rest in _stats(row):
+                _add(places[slot], *rest)
+    if parts:
         yield done()
 
 
-def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        texts = []
-        for source, wrapper in zip(batch["html"], batch["wrapper"], strict=True):
+        rows = []
+        for page_id, url, host, source in batch.itertuples(index=False):
             tree, blocks = read_page(source)
-            mark = zlib.crc32(json.dumps(tree.shape()).encode())
-            own = {slot for shape in (wrapper if wrapper is not None else ()) if shape["shape"] == mark for slot in shape["slots"]}
-            texts.append("\n\n".join(text for slot, text, _ in blocks if slot in own))
-        yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]})
+            rows.append((page_id, url, host, xxhash.xxh64_intdigest(json.dumps(tree.shape())) - (1 << 63), [{"slot": b[0], "text": b[1]} for b in blocks]))
+        yield pd.DataFrame(rows, columns=["page_id", "url", "host", "shape", "blocks"]).astype({"page_id": "Int64"})
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -288,11 +345,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.col("page_id").cast("long"), F.col("url").cast("string"), host_and_path(F.col("url"))[0].alias("host"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
     )
-    shapes = rows.select("host", "html").mapInPandas(_shapes, STATS)
-    sorted_shapes = shapes.repartition("host").sortWithinPartitions("host", "shape")
-    learned = sorted_shapes.mapInPandas(_wrappers, "host string, shape long, slots array<int>")
-    wrappers = learned.groupBy("host").agg(F.collect_list(F.struct("shape", "slots")).alias("wrapper"))
+    shapes = rows.select("host", "html").mapInPandas(_shapes, STATS).withColumn("part", F.pmod(F.xxhash64("shape"), F.lit(PARTS)).cast("int"))
+    dealt = shapes.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
+    partial = stage(dealt.mapInPandas(_partial, PARTIAL), "page-templates")
+    templates = partial.filter("tree IS NOT NULL").repartition("host").sortWithinPartitions("host", "part")
+    learned = templates.mapInPandas(_wrappers, "host string, part int, articles array<int>, in_articles array<int>, anywhere array<int>")
+    content = F.when(F.arrays_overlap("filled", "articles"), F.col("in_articles")).otherwise(F.col("anywhere"))
+    pairs = F.filter(F.arrays_zip("slot", "node"), lambda p: F.array_contains("content", p["node"]))
+    wrappers = partial.filter("tree IS NULL").select("host", "part", "shape", "slot", "node", "filled").join(learned, ["host", "part"]).withColumn(
+        "content", content
+    ).select("host", "shape", F.transform(pairs, lambda p: p["slot"]).alias("slots"))
     # Written first: Spark then knows the size and broadcasts only a small table.
-    return rows.join(stage(wrappers, "page-wrappers"), "host", "left").select("page_id", "url", "html", "wrapper").mapInPandas(
-        _texts, "page_id long, url string, text string, n_chars long"
+    read = rows.select("page_id", "url", "host", "html").mapInPandas(
+        _blocks, "page_id long, url string, host string, shape long, blocks array<struct<slot:int,text:string>>"
+    )
+    own = F.filter("blocks", lambda b: F.array_contains("slots", b["slot"]))
+    text = F.coalesce(F.array_join(F.transform(own, lambda b: b["text"]), "\n\n"), F.lit(""))
+    return read.join(stage(wrappers, "page-wrappers"), ["host", "shape"], "left").select("page_id", "url", text.alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
     )
