@@ -1,6 +1,6 @@
 """Runnable jobs over the corpus tables, each a thin layer over one operator.
 
-``location`` holds ``documents``, ``pages`` and ``labels`` as Parquet.
+``location`` holds ``documents``, ``pages``, ``embeddings`` and ``labels`` as Parquet.
 """
 
 from __future__ import annotations
@@ -10,14 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.collocations import collocations
 from ledgerflow.llm.fingerprints import compare_with_edits
 from ledgerflow.llm.mixing import mix_sources
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
+from ledgerflow.llm.nearest_vectors import nearest_vectors
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.page_text import extract_main_text
 from ledgerflow.llm.private_data import PATTERNS, find_private_data, joined_spans
 from ledgerflow.llm.quality_rules import judge_quality
 from ledgerflow.llm.repeated_passages import remove_repeated
+from ledgerflow.llm.token_alignment import align_tokenizers
 from ledgerflow.llm.url_filter import judge_urls
 
 URL_RULES = (
@@ -29,8 +32,12 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def page_texts(spark: SparkSession, location: str) -> DataFrame:
@@ -86,3 +93,20 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Whether every page's URL is allowed."""
     return judge_urls(read_table(spark, location, "pages"), URL_RULES)
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The firmest phrases of every language."""
+    return collocations(read_table(spark, location, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_vectors(read_table(spark, location, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def token_links(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
+    return align_tokenizers(
+        read_table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
