@@ -3,12 +3,12 @@
 Counting uses a shallow trie of word numbers with hash containers below it.
 Every task slides a window of four words over its texts and counts the windows;
 a container covers a range of two-word prefixes and bursts into two when it
-grows too large.  When the trie is full, whole subtrees are spilled as sorted
-runs, cut by prefix into as many parts as there are merging tasks.  A merging
-task adds up the runs of its part: windows meet there by their first three
-words, so a very common pair is shared out among many tasks, while the counts
-of single words and pairs, summed before, travel on their own.  All counts are
-exact.
+grows too large.  When there is no more room, the largest languages' subtrees
+are spilled as sorted runs, cut by prefix into as many parts as there are
+merging tasks.  A merging task adds up the runs of its part: windows meet there
+by their first three words, so a very common pair is shared out among many
+tasks, while the counts of single words and pairs, summed before, travel on
+their own.  All counts are exact.
 
 Texts without words, null or empty, add nothing.  A null language counts as
 ``und``.  Repeated rows are counted as often as they occur.  An empty table
@@ -36,12 +36,12 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(BREAKS + bytes(range(65, 91)), b"." * len(BREAKS) + bytes(range(97, 123)))
 # Text is taken in steps of about so many bytes.
 STEP_BYTES = 1 << 20
-# Windows in a container before it bursts, and in the whole trie before it spills (about 200 MB).
+# Windows in a container before it bursts, and in the whole trie before it spills (about 100 MB).
 CONTAINER_WINDOWS = 1 << 15
-TRIE_WINDOWS = 1_500_000
+TRIE_WINDOWS = 750_000
 # Text whose windows one merging task adds up, and rows it gathers between two merges.
-MERGED_BYTES = 12 << 20
-GATHERED_ROWS = 3_000_000
+MERGED_BYTES = 6 << 20
+GATHERED_ROWS = 1_500_000
 
 RUN_SCHEMA = "part int, lang string, rows long, bytes long, run binary"
 COUNT_SCHEMA = "lang string, phrase string, words int, n long"
@@ -97,16 +97,10 @@ class Trie:
             containers.append(Counter({key: n for key, n in container.items() if key[:8] >= edge}))
         self.starts, self.containers = np.array(starts, np.uint64), containers
 
-    def spill(self, keep: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Takes out the largest subtrees until ``keep`` windows stay: words in
-        order, then the windows as places in that list plus one, and their counts."""
-        taken = []
-        for place in sorted(range(len(self.containers)), key=lambda i: -len(self.containers[i])):
-            if self.size <= keep:
-                break
-            taken.append(self.containers[place])
-            self.size -= len(self.containers[place])
-            self.containers[place] = Counter()
+    def spill(self) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Empties the trie: its words in order, then the windows as places in that
+        list plus one, and their counts."""
+        taken = self.containers
         counts = np.fromiter(chain.from_iterable(c.values() for c in taken), np.int64)
         names = list(self.numbers)
         used, windows = np.unique(np.concatenate([_windows(c) for c in taken]), return_inverse=True)
@@ -114,8 +108,7 @@ class Trie:
         order = sorted(range(len(words)), key=words.__getitem__)
         ranks = np.zeros(len(used), np.int32)
         ranks[np.array(order, np.int64) + len(used) - len(words)] = np.arange(1, len(words) + 1)
-        if not keep:
-            self.__init__()
+        self.__init__()
         return [words[place] for place in order], ranks[windows.reshape(-1, WIDTH)], counts
 
 
@@ -139,8 +132,8 @@ def _added_up(windows: np.ndarray, counts: np.ndarray, depth: int = WIDTH) -> tu
 
 
 def _in_order(windows: np.ndarray) -> np.ndarray:
-    wide = windows.astype(np.int64)
-    return np.lexsort((wide[:, 2] << 32 | wide[:, 3], wide[:, 0] << 32 | wide[:, 1]))
+    pair = lambda place: windows[:, place].astype(np.int64) << 32 | windows[:, place + 1]
+    return np.lexsort((pair(2), pair(0)))
 
 
 def _runs(lang: str, words: list[bytes], windows: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[tuple]:
@@ -155,16 +148,20 @@ def _runs(lang: str, words: list[bytes], windows: np.ndarray, counts: np.ndarray
     mixed = np.full(len(windows), xxhash.xxh64_intdigest(lang), np.uint64)
     for place in range(3):
         mixed = (mixed ^ marks[windows[:, place]]) * np.uint64(0x9E3779B97F4A7C15)
-    part = (mixed >> np.uint64(33)) % np.uint64(parts)
+    part = ((mixed >> np.uint64(33)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64)).tolist()
+    windows, counts = windows[order], counts[order]
+    cuts = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))]).tolist()
+    local = np.zeros(len(words) + 1, "<i4")
     for number, (begin, end) in enumerate(zip(cuts[:-1], cuts[1:])):
         if begin < end:
-            chosen = order[begin:end]
-            used, local = np.unique(windows[chosen], return_inverse=True)
-            names = [words[rank - 1] for rank in used.tolist() if rank]
-            local = local.reshape(-1, WIDTH).astype("<i4") + (len(names) == len(used))
-            data = counts[chosen].astype("<i8").tobytes() + local.T.tobytes() + b" ".join(names)
+            mine = windows[begin:end]
+            local[mine] = 1
+            local[0] = 0
+            used = np.flatnonzero(local)
+            local[used] = np.arange(1, len(used) + 1)
+            data = counts[begin:end].astype("<i8").tobytes() + local[mine].T.tobytes() + b" ".join([words[rank - 1] for rank in used.tolist()])
+            local[used] = 0
             yield number, lang, end - begin, len(data), pa.compress(data, "zstd", asbytes=True)
 
 
@@ -214,9 +211,10 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
         waiting: dict[str, list[bytes]] = {}
 
         def spilled(keep: int) -> Iterator[pa.RecordBatch]:
-            for lang, trie in tries.items():
-                if trie.size > keep // len(tries):
-                    yield _batch(list(_runs(lang, *trie.spill(keep // len(tries)), parts)), RUN_SCHEMA)
+            """The largest tries, until ``keep`` windows stay in the others."""
+            for lang, trie in sorted(tries.items(), key=lambda item: -item[1].size):
+                if trie.size and sum(t.size for t in tries.values()) > keep:
+                    yield _batch(list(_runs(lang, *trie.spill(), parts)), RUN_SCHEMA)
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):

@@ -58,13 +58,9 @@ def test_bursting_and_spilling_lose_nothing(spark, monkeypatch):
         trie.add(b" ".join(words))
         expected.update(tuple(words[i : i + 4]) for i in range(400))
     assert len(trie.containers) > 10
-    found = collections.Counter()
-    for keep in (500, 0):
-        names, windows, counts = trie.spill(keep)
-        for window, n in zip(windows.tolist(), counts.tolist()):
-            found[tuple(names[rank - 1] for rank in window if rank)] += n
-        assert trie.size <= keep
-    assert found == expected
+    names, windows, counts = trie.spill()
+    found = {tuple(names[rank - 1] for rank in window if rank): n for window, n in zip(windows.tolist(), counts.tolist())}
+    assert found == expected and trie.size == 0
 
 
 def test_long_texts_are_cut_only_at_breaks(monkeypatch):
