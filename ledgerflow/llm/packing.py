@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from struct import pack
 
 import pandas as pd
@@ -77,6 +78,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").lower().split()))
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The words a worker has met in all its tasks."""
+    return WordIds(path)
+
+
 class Windows:
     """Open windows of one task; ``rows`` collects the pieces of emitted ones."""
 
@@ -144,7 +151,7 @@ def pack_documents(
     """
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordIds(tokenizer_path)
+        words = word_ids(tokenizer_path)
         windows = Windows(size, open_windows, TaskContext.get().partitionId() << 32)
         closing = pack("<I", closing_id)
         for batch in batches:
