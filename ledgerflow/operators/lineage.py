@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.plans.workspace import new_run_dir
+
 
 def cut(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
@@ -30,6 +32,14 @@ def cut(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Writes a table as Parquet to the shared folder and reads it back: for results
+    that are too large to checkpoint whole, of which readers need some columns."""
+    folder = new_run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 # Largest lookup side, in bytes, that is sent whole to every executor.
 BROADCAST_MAX_BYTES = 32 << 20
 # What a value takes in memory besides its text.

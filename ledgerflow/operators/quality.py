@@ -1,22 +1,24 @@
 """Integrity checks of the ledger against its declared constraints.
 
 Parquet does not enforce the database's constraints, so they are checked as
-one job.  Per table, the key-level facts (duplicated keys, missing parents) are
-found with aggregates and anti-joins over single key columns; the offending
-keys, normally few, are measured and broadcast back, so whole rows are never
-shuffled.  Then every row-level rule is evaluated in a single pass that builds
-an array of failures and explodes it.
+one job.  One scan of each table turns its rows into narrow facts: the row rules
+it breaks, the unique keys it owns and the parent it refers to.  The facts are
+written once.  Keys owned twice, or referred to but owned by no row, are found by
+counting them; they are normally few, so they are measured and broadcast back
+to the facts, and whole rows are never shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import code_key
 from ledgerflow.model import PAYMENT_METHODS, SCHEMAS, SIDES, STATUS_DOMAIN, TABLES, Ledger
 from ledgerflow.operators.aging import live
-from ledgerflow.operators.lineage import lookup_side
+from ledgerflow.operators.lineage import lookup_side, written
 
 # Columns that may be null.
 NULLABLE = ("contact_name", "email", "phone", "address", "tax_code", "description", "reference_number")
@@ -59,91 +61,60 @@ FOREIGN_KEYS = {
 }
 
 
-def _failure(cond: Column, rule: str, column: str) -> Column:
-    return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
-
-
-def _key(table: str, column: str) -> Column:
+def key_of(table: str, column: str) -> Column:
+    """How values of a unique column compare: ids as they are, codes and numbers as keys."""
     return F.col(column) if column.endswith("_id") else code_key(column)
 
 
-def table_violations(ledger: Ledger, table: str) -> DataFrame:
-    df = ledger.table(table)
+def row_rules(table: str) -> list[tuple[str, str, Column]]:
+    """(rule, column, condition that breaks it) for all rules that need one row only,
+    in the order in which they are reported."""
     cols = SCHEMAS[table].fieldNames()
-    row_id = cols[0]
-    # One small table of offending keys per ledger table: duplicated values of
-    # each unique column and foreign keys without a parent, measured once.
-    bad = []
-    for column in UNIQUE[table]:
-        bad.append(
-            df.select(F.lit(column).alias("_kind"), _key(table, column).cast("string").alias("_k"))
-            .filter(F.col("_k").isNotNull())
-            .groupBy("_kind", "_k")
-            .count()
-            .filter(F.col("count") > 1)
-            .drop("count")
-        )
-    if table in FOREIGN_KEYS:
-        fk, parent, pk = FOREIGN_KEYS[table]
-        parents = ledger.table(parent).select(F.col(pk).alias(fk))
-        bad.append(
-            df.select(fk).filter(F.col(fk).isNotNull()).distinct()
-            .join(parents, fk, "left_anti")
-            .select(F.lit(fk).alias("_kind"), F.col(fk).cast("string").alias("_k"))
-        )
-    offending = bad[0]
-    for extra in bad[1:]:
-        offending = offending.unionByName(extra)
-    offending = lookup_side(offending)
-    kinds = list(UNIQUE[table]) + ([FOREIGN_KEYS[table][0]] if table in FOREIGN_KEYS else [])
-    for kind in kinds:
-        flag = "_orphan" if table in FOREIGN_KEYS and kind == FOREIGN_KEYS[table][0] else f"_dup_{kind}"
-        hits = offending.filter(F.col("_kind") == kind).select("_k", F.lit(True).alias(flag))
-        key = F.col(kind).cast("string") if flag == "_orphan" else _key(table, kind).cast("string")
-        df = df.withColumn("_k", key).join(hits, "_k", "left").drop("_k")
-    failures = []
-    for column in cols:
-        if column not in NULLABLE:
-            failures.append(_failure(F.col(column).isNull(), "NOT_NULL", column))
-        if column in MAX_LENGTH:
-            failures.append(
-                _failure(F.char_length(column) > MAX_LENGTH[column], "LENGTH", column)
-            )
-        if column in UNIQUE[table]:
-            failures.append(_failure(F.col(f"_dup_{column}").isNotNull(), "UNIQUE", column))
-        if column in POSITIVE:
-            failures.append(_failure(F.col(column) <= 0, "POSITIVE", column))
-        if column in NON_NEGATIVE:
-            failures.append(_failure(F.col(column) < 0, "POSITIVE", column))
-        if column in DOMAINS:
-            failures.append(_failure(~F.col(column).isin(*DOMAINS[column]), "DOMAIN", column))
+    rules = [("NOT_NULL", c, F.col(c).isNull()) for c in cols if c not in NULLABLE]
+    rules += [("LENGTH", c, F.char_length(c) > MAX_LENGTH[c]) for c in cols if c in MAX_LENGTH]
+    rules += [("POSITIVE", c, F.col(c) <= 0) for c in cols if c in POSITIVE]
+    rules += [("POSITIVE", c, F.col(c) < 0) for c in cols if c in NON_NEGATIVE]
+    rules += [("DOMAIN", c, ~F.col(c).isin(*DOMAINS[c])) for c in cols if c in DOMAINS]
     if "due_date" in cols:
-        failures.append(_failure(F.col("due_date") < F.col("invoice_date"), "DUE_DATE", "due_date"))
+        rules.append(("DUE_DATE", "due_date", F.col("due_date") < F.col("invoice_date")))
+    return rules
+
+
+def table_facts(ledger: Ledger, table: str) -> DataFrame:
+    """Broken row rules (without a key), owned unique keys and the reference to a parent.
+
+    Columns: table_name, row_id, rule, column_name, target (the table and
+    column where the key is looked up) and key.
+    """
+    def fact(cond: Column, rule: str, column: str, target: str | None = None, key: Column | None = None) -> Column:
+        return F.when(cond, F.struct(
+            F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.lit(target).cast("string").alias("target"),
+            (F.lit(None) if key is None else key).cast("string").alias("key"),
+        ))
+
+    facts = [fact(broken, rule, column) for rule, column, broken in row_rules(table)]
+    for column in UNIQUE[table]:
+        key = key_of(table, column)
+        facts.append(fact(key.isNotNull(), "UNIQUE", column, f"{table}.{column}", key))
     if table in FOREIGN_KEYS:
-        fk = FOREIGN_KEYS[table][0]
-        failures.append(
-            _failure(F.col("_orphan").isNotNull(), "FOREIGN_KEY", fk)
-        )
-    found_rules = F.filter(F.array(*failures), lambda x: x.isNotNull())
-    return (
-        df.select(F.col(row_id).alias("row_id"), F.explode(found_rules).alias("f"))
-        .select(
-            F.lit(table).alias("table_name"),
-            "row_id",
-            F.col("f.rule").alias("rule"),
-            F.col("f.column_name").alias("column_name"),
-        )
-        .distinct()
-    )
+        column, parent, parent_key = FOREIGN_KEYS[table]
+        facts.append(fact(F.col(column).isNotNull(), "FOREIGN_KEY", column, f"{parent}.{parent_key}", F.col(column)))
+    row_id = SCHEMAS[table].fieldNames()[0]
+    return ledger.table(table).select(
+        F.lit(table).alias("table_name"), F.col(row_id).alias("row_id"), F.explode(F.array_compact(F.array(*facts))).alias("fact")
+    ).select("table_name", "row_id", "fact.*")
 
 
 def violations(ledger: Ledger) -> DataFrame:
     """One distinct row per (table_name, row_id, rule, column_name)."""
-    out = None
-    for table in TABLES:
-        v = table_violations(ledger, table)
-        out = v if out is None else out.unionByName(v)
-    return out
+    facts = written(reduce(DataFrame.unionByName, [table_facts(ledger, table) for table in TABLES]), "ledger-facts")
+    keyed = facts.filter("key IS NOT NULL")
+    owners = keyed.groupBy("target", "key").agg(F.count_if(F.col("rule") == "UNIQUE").alias("owners"))
+    wrong = keyed.join(lookup_side(owners.filter("owners <> 1")), ["target", "key"]).filter(
+        (F.col("rule") == "UNIQUE") == (F.col("owners") > 1)
+    )
+    columns = ["table_name", "row_id", "rule", "column_name"]
+    return facts.filter("key IS NULL").select(columns).unionByName(wrong.select(columns)).distinct()
 
 
 def violation_summary(found: DataFrame) -> DataFrame:
