@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.model import AP, AR, SCHEMAS, SIDES, TABLES, Ledger
+from ledgerflow.model import AP, AR, SCHEMAS, SIDES, TABLES, Ledger, empty_ledger
 from ledgerflow.operators.lineage import cut
-from ledgerflow.operators import intake, maintenance, netting, settlement
+from ledgerflow.operators import intake, loading, maintenance, netting, settlement
 from ledgerflow.operators.aging import aging
 from ledgerflow.plans.jobs import RUN_STAMP, VALUATION_DATE
 from ledgerflow.plans.workspace import new_run_dir
-from ledgerflow.sources.ledger_io import LedgerStore, read_table
+from ledgerflow.sources.ledger_io import LedgerStore, read_records, read_table
 
 
 def create_store(spark: SparkSession, location: str, root: str) -> LedgerStore:
@@ -105,19 +105,15 @@ def netting_status(
     run_date: dt.date = VALUATION_DATE,
     now: dt.datetime = RUN_STAMP,
 ) -> DataFrame:
-    """Writes the new status of every invoice that a netting batch touches, stamped
-    ``now``, and returns each one's status before and after."""
+    """Nets the stored requests and returns, for every invoice they touch, its status
+    before and after.  The payments are published with the statuses."""
     store = open_store(spark, location, "netting_status")
     ledger = store.read()
     run = netting.run_requests(ledger, read_table(spark, location, "netting_requests"), run_date)
-    changes = cut(netting.status_changes(run))
-    replaced = {
-        side.invoices: maintenance.set_status(
-            ledger.invoices(side), changes.filter(F.col("side") == side.name), now
-        )
-        for side in (AR, AP)
-    }
-    store.publish(replaced=replaced, extra={"status_changes": changes}, info={"job": "netting_status"})
+    appended, replaced, _ = _netting_changes(ledger, run, now, ["request_id"])
+    store.publish(
+        replaced=replaced, appended=appended, extra={"status_changes": netting.status_changes(run)}, info={"job": "netting_status"}
+    )
     return store.read_extra("status_changes")
 
 
@@ -299,11 +295,19 @@ def intake_accepted(
         appended={
             side.invoices: intake.as_invoice_rows(accepted, side.name) for side in (AR, AP)
         },
-        extra={"intake_accepted": accepted, "intake_rejected": intake.rejected(decided)},
+        extra={"intake_accepted": accepted, "intake_rejected": intake.corrections(decided)},
     )
     return store.read_extra("intake_accepted")
 
 
+def intake_corrections(spark: SparkSession, location: str, now: dt.datetime = RUN_STAMP) -> DataFrame:
+    """Loads the stored submissions and returns the rejected ones as they were typed,
+    each with its reason and the later submission that put it right."""
+    store = open_store(spark, location, "intake_corrections")
+    intake_accepted(spark, store.root, now, location)
+    return store.read_extra("intake_rejected")
+
+
 def update_touch(
     spark: SparkSession, location: str, now: dt.datetime = RUN_STAMP, inputs: str | None = None
 ) -> DataFrame:
@@ -397,6 +401,44 @@ def apply_receipts(spark: SparkSession, location: str, now: dt.datetime = RUN_ST
     return store.read_extra("applied_receipts")
 
 
+def ledger_import(
+    spark: SparkSession, location: str, now: dt.datetime = RUN_STAMP, target: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Loads an exported ledger into a new, empty store (at ``target``, if given).
+
+    Accepted rows get ids from 1 on; each table's refused rows are published in
+    full, with their reason, as the side table ``refused_{table}``.  Returns
+    what became of every row.
+    """
+    store = LedgerStore(spark, target or new_run_dir(spark, "ledger_import"))
+    if store.latest() is not None:
+        raise FileExistsError(f"{store.root} already holds a ledger")
+    nothing = empty_ledger(spark)
+    given = {name: nothing.table(name) for name in TABLES} | read_records(spark, location, fmt)
+    loaded = loading.load_records(nothing, given, now)
+    store.publish(replaced=loaded.accepted, extra=_load_report(loaded), info={"imported_from": location})
+    return store.read_extra("loaded_rows")
+
+
+def append_records(
+    spark: SparkSession, location: str, records: str, now: dt.datetime = RUN_STAMP, fmt: str = "parquet"
+) -> DataFrame:
+    """Appends partners, invoices and payments to a ledger under its constraints.
+
+    ``records`` is a folder with any of the six tables.  References mean rows of
+    the same folder where it has the parents' table, else rows of the ledger.
+    Returns what became of every row; refused ones are kept as by :func:`ledger_import`.
+    """
+    store = open_store(spark, location, "append_records")
+    loaded = loading.load_records(store.read(), read_records(spark, records, fmt), now)
+    store.publish(appended=loaded.accepted, extra=_load_report(loaded), info={"appended_from": records})
+    return store.read_extra("loaded_rows")
+
+
+def _load_report(loaded: loading.Load) -> dict[str, DataFrame]:
+    return {"loaded_rows": loaded.decisions} | {f"refused_{name}": rows for name, rows in loaded.refused.items()}
+
+
 def daily_close(
     spark: SparkSession,
     location: str,
@@ -410,19 +452,27 @@ def daily_close(
     and returns both agings of the resulting ledger.
 
     ``location`` is a plain ledger, closed into a new store at ``target``, or a
-    store, which gets new versions.  Each step publishes one, so a failed step
-    leaves the versions before it as they were.  ``inputs`` is the folder of the
-    day's inputs, by default ``location``; submissions may be in any ``fmt``.
+    store, which gets one new version.  The steps work in a store of their own,
+    so a close that fails leaves the ledger as it was and can be run again.
+    ``inputs`` is the folder of the day's inputs, by default ``location``;
+    submissions may be in any ``fmt``.
     """
     inputs = inputs or location
-    root = location
-    if LedgerStore(spark, location).latest() is None:
-        root = target or new_run_dir(spark, "daily_close")
-        create_store(spark, location, root)
-    intake_accepted(spark, root, now, inputs, fmt)
-    update_touch(spark, root, now, inputs)
-    netting_requests_batch(spark, root, run_date, now, inputs)
-    ledger = LedgerStore(spark, root).read()
+    steps = new_run_dir(spark, "daily_close_steps")
+    store = LedgerStore(spark, location)
+    if store.latest() is None:
+        create_store(spark, location, steps)
+        store = LedgerStore(spark, target or new_run_dir(spark, "daily_close"))
+        if store.latest() is not None:
+            raise FileExistsError(f"{store.root} already holds a ledger")
+    else:
+        store.read()
+        LedgerStore(spark, steps).adopt(store)
+    intake_accepted(spark, steps, now, inputs, fmt)
+    update_touch(spark, steps, now, inputs)
+    netting_requests_batch(spark, steps, run_date, now, inputs)
+    store.adopt(LedgerStore(spark, steps), {"job": "daily_close", "run_date": run_date.isoformat()})
+    ledger = store.read()
     agings = [
         aging(ledger, side, run_date).select(
             F.lit(side.name).alias("side"), "invoice_id", "invoice_number", F.col(side.partner_id).alias("partner_id"), "due_date",

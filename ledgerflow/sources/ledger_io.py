@@ -12,7 +12,9 @@ of the version that wrote them.
 from __future__ import annotations
 
 import json
+import time
 import uuid
+from itertools import count
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +40,11 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
-def _check_types(name: str, found: T.StructType, declared: T.StructType) -> None:
+def _check_types(name: str, found: T.StructType, declared: T.StructType, optional: bool = False) -> None:
     have = {f.name: f.dataType for f in found.fields}
     for field in declared.fields:
+        if field.name not in have and optional and field.name != declared.fieldNames()[0]:
+            continue
         if field.name not in have:
             raise SchemaMismatch(f"{name}: column {field.name} is missing")
         if have[field.name] != field.dataType:
@@ -94,6 +98,23 @@ def read_table(
     return read_paths(spark, name, [table_path(location, name, fmt)], fmt, check)
 
 
+def read_records(spark: SparkSession, location: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Those of the six tables that a folder has, to load into a ledger.
+
+    They may lack declared columns other than the id; those they have must be of
+    the declared types.
+    """
+    files = _FileSystem(spark, location)
+    found = {}
+    for name in TABLES:
+        path = table_path(location, name, fmt)
+        if files.exists(path):
+            reader = spark.read.format(fmt).options(**text_options(fmt))
+            found[name] = (reader if fmt in ("parquet", "orc") else reader.schema(declared_schema(name))).load(path)
+            _check_types(name, found[name].schema, declared_schema(name), optional=True)
+    return found
+
+
 def read_ledger(spark: SparkSession, location: str, fmt: str = "parquet") -> Ledger:
     """The six ledger tables of a location, each with its declared schema: those of
     the latest version if it is a :class:`LedgerStore`, else the plain tables."""
@@ -175,16 +196,20 @@ class _FileSystem:
         finally:
             stream.close()
 
-    def create_new(self, p: str) -> bool:
-        """Creates an empty file; False if it exists already."""
+    def create_new(self, p: str, text: str) -> bool:
+        """Creates a file with ``text``; False if it exists already."""
         if self.exists(p):
             return False
         try:
-            self._fs.create(self._path(p), False).close()
+            out = self._fs.create(self._path(p), False)
         except Py4JJavaError as error:
             if "AlreadyExists" in error.java_exception.getClass().getName():
                 return False
             raise
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
         return True
 
     def publish_text(self, p: str, text: str) -> None:
@@ -200,6 +225,8 @@ class _FileSystem:
 
 
 MANIFEST = "_MANIFEST.json"
+# A claim without a version is given up after so many seconds.
+CLAIM_SECONDS = 600
 
 
 class ConcurrentWrite(RuntimeError):
@@ -207,10 +234,15 @@ class ConcurrentWrite(RuntimeError):
 
 
 class LedgerStore:
-    """Versioned ledger under one root folder; see the module docstring."""
+    """Versioned ledger under one root folder; see the module docstring.
+
+    ``writer`` names a writer of which only one runs at a time, such as a
+    stream; after a stop it goes on without waiting for its own old claim.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", writer: str | None = None):
         self.spark = spark
+        self.writer = writer or uuid.uuid4().hex
         self.root = root.rstrip("/")
         self.fmt = fmt
         self._fs = _FileSystem(spark, self.root)
@@ -221,7 +253,7 @@ class LedgerStore:
 
     def committed_versions(self) -> list[str]:
         base = self._versions_dir()
-        return [v for v in self._fs.children(base) if self._fs.exists(f"{base}/{v}/{MANIFEST}")]
+        return [v for v in self._fs.children(base) if v != "first" and self._fs.exists(f"{base}/{v}/{MANIFEST}")]
 
     def latest(self) -> str | None:
         versions = self.committed_versions()
@@ -250,7 +282,7 @@ class LedgerStore:
         return self.spark.read.format(entry["format"]).load(entry["extra"][name])
 
     def _new_version(self) -> str:
-        existing = self._fs.children(self._versions_dir())
+        existing = [v for v in self._fs.children(self._versions_dir()) if v != "first"]
         seq = 1 + max((int(v.split("-")[0]) for v in existing), default=0)
         return f"{seq:08d}-{uuid.uuid4().hex[:8]}"
 
@@ -276,10 +308,14 @@ class LedgerStore:
         set next to their existing files, ``extra`` side tables travel with the
         version.  Everything is written before the manifest appears.
 
+        An empty store takes a first version whose ``replaced`` has all tables.
+
         Raises :class:`ConcurrentWrite`, publishing nothing, if another writer has
         published since this store was last read.
         """
-        base = self.manifest(self._seen)
+        base = self.manifest(self._seen) if self._seen or self.latest() else {"version": None, "tables": {}}
+        if not base["tables"] and set(replaced or {}) != set(TABLES):
+            raise ValueError("the first version of a ledger needs all tables")
         version = self._new_version()
         vdir = f"{self._versions_dir()}/{version}"
         tables = {name: list(paths) for name, paths in base["tables"].items()}
@@ -296,18 +332,46 @@ class LedgerStore:
             path = f"{vdir}/{name}.{self.fmt}"
             write_table(df, path, self.fmt)
             extras[name] = path
-        self._claim_successor(base["version"])
-        return self._commit(version, tables, extras, self.fmt, info or {})
+        return self._follow(base["version"], version, tables, extras, self.fmt, info or {})
+
+    def adopt(self, other: LedgerStore, info: dict | None = None) -> str:
+        """Publishes the latest version of another store, whose files it refers to,
+        with the side tables of all versions that the other made after its first."""
+        versions = other.committed_versions()
+        entry, extra = other.manifest(versions[-1]), {}
+        for version in versions[1:]:
+            extra |= other.manifest(version)["extra"]
+        return self._follow(
+            self._seen or self.latest(), self._new_version(), entry["tables"], extra, entry["format"], info or entry["info"]
+        )
 
-    def _claim_successor(self, version: str) -> None:
-        """Only one writer can follow a version: the first to create its claim file.
+    def _follow(self, base: str | None, version: str, tables: dict, extra: dict, fmt: str, info: dict) -> str:
+        """Publishes the version after ``base``, which only one writer can do.
 
-        A writer that dies between its claim and its manifest leaves the claim
-        behind; delete the file it names to let others go on.
+        The first to create the next claim file of ``base`` may go on.  A claim
+        names its writer and version; if that version never appeared, because
+        the writer died, the same writer takes over at once and any other
+        after ``CLAIM_SECONDS``, with a claim of its own.  A writer that was
+        only slow finds the newer claim and publishes nothing.
         """
-        claim = f"{self._versions_dir()}/{version}/_FOLLOWED"
-        if self.latest() != version or not self._fs.create_new(claim):
-            raise ConcurrentWrite(f"version {version} has a successor already ({claim})")
+        folder = f"{self._versions_dir()}/{base or 'first'}"
+        text = json.dumps({"writer": self.writer, "version": version})
+        for attempt in count():
+            claim = f"{folder}/_FOLLOWED.{attempt}"
+            if self.latest() == base and self._fs.create_new(claim, text):
+                break
+            if self.latest() != base or not self._given_up(claim):
+                raise ConcurrentWrite(f"version {base} has a successor already ({claim})")
+        if self._fs.exists(f"{folder}/_FOLLOWED.{attempt + 1}"):
+            raise ConcurrentWrite(f"another writer took over from {claim}")
+        return self._commit(version, tables, extra, fmt, info)
+
+    def _given_up(self, claim: str) -> bool:
+        """Whether the writer of a claim, whose version is not there, will not come back."""
+        text = self._fs.read_text(claim)  # empty if the writer died while writing it
+        if text and json.loads(text)["writer"] == self.writer:
+            return True
+        return time.time() - self._fs.stamp(claim)[1] / 1000 > CLAIM_SECONDS
 
     def _commit(self, version: str, tables: dict, extra: dict, fmt: str, info: dict) -> str:
         entry = {"version": version, "format": fmt, "tables": tables, "extra": extra, "info": info}
