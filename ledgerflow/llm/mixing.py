@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.staging import stage
 from ledgerflow.llm.words import word_count
 
 # Each source's documents are ordered in so many slices, so that running sums
@@ -78,6 +79,14 @@ def mix_sources(
     each time that any of it is taken; empty if never).
     ``docs`` needs ``doc_id``, ``source`` and ``text``.
     """
+    # Documents that are never taken have no position; their turn spreads them over tasks.
+    return _places(docs, payload, weights, most_repeats).orderBy(
+        F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "turn"
+    ).drop("turn")
+
+
+def _places(docs: DataFrame, payload: Sequence[str] | None, weights: Sequence[int], most_repeats: int) -> DataFrame:
+    """The rows of :func:`mix_sources` in no order, and each one's ``turn`` in its source."""
     sized = docs.select(
         F.struct(*(payload or docs.columns)).alias("document"),
         F.col("source").cast("string").alias("source"),
@@ -104,13 +113,19 @@ def mix_sources(
         F.when((F.col("size") > 0) & (begin < goal), position(begin / F.col("target"), F.col("weight"), max(weights)))
         for begin in begins
     ])
-    # Documents that are never taken have no position; their turn spreads them over tasks.
-    return placed.withColumn("positions", F.array_compact(times)).orderBy(
-        F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "turn"
-    ).select("document", "size", "source_size", "target", taken.cast("long").alias("taken"), "positions")
+    return placed.select(
+        "document", "size", "source_size", "target", taken.cast("long").alias("taken"), F.array_compact(times).alias("positions"), "turn"
+    )
 
 
-def training_order(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, in training order."""
-    mixed = mix_sources(docs).select("document", F.explode("positions").alias("position"))
-    return mixed.orderBy("position").select("document.*")
+def training_order(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, in training order.
+
+    Positions are found on numbered rows without their texts; the texts join
+    them once and are sorted once.
+    """
+    row = next(name for name in map("_row{}".format, range(len(docs.columns) + 1)) if name not in docs.columns)
+    rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    places = _places(rows, [row], weights, most_repeats)
+    times = stage(places.select(f"document.{row}", F.explode("positions").alias(f"{row}_at")), "positions")
+    return rows.join(times, row).orderBy(f"{row}_at", row).select(*docs.columns)
