@@ -40,10 +40,10 @@ STEP_BYTES = 1 << 20
 CONTAINER_WINDOWS = 1 << 15
 TRIE_WINDOWS = 750_000
 # Text whose windows one merging task adds up, and rows it gathers between two merges.
-MERGED_BYTES = 6 << 20
-GATHERED_ROWS = 1_500_000
+MERGED_BYTES = 10 << 20
+GATHERED_ROWS = 800_000
 
-RUN_SCHEMA = "part int, lang string, rows long, bytes long, run binary"
+RUN_SCHEMA = "part int, lang string, rows long, id_bytes int, bytes long, run binary"
 COUNT_SCHEMA = "lang string, phrase string, words int, n long"
 
 
@@ -160,16 +160,29 @@ def _runs(lang: str, words: list[bytes], windows: np.ndarray, counts: np.ndarray
             local[0] = 0
             used = np.flatnonzero(local)
             local[used] = np.arange(1, len(used) + 1)
-            data = counts[begin:end].astype("<i8").tobytes() + local[mine].T.tobytes() + b" ".join([words[rank - 1] for rank in used.tolist()])
+            id_bytes = 2 if len(used) < 1 << 16 else 4
+            data = b"".join([
+                _planes(counts[begin:end].astype("<i8")), _planes(local[mine].T.astype(f"<u{id_bytes}")),
+                b" ".join([words[rank - 1] for rank in used.tolist()]),
+            ])
             local[used] = 0
-            yield number, lang, end - begin, len(data), pa.compress(data, "zstd", asbytes=True)
+            yield number, lang, end - begin, id_bytes, len(data), pa.compress(data, "zstd", asbytes=True)
 
 
-def _opened(rows: int, size: int, run: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def _planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes, and so on, which compresses better."""
+    return np.ascontiguousarray(numbers).reshape(-1, 1).view("u1").T.tobytes()
+
+
+def _from_planes(data: bytes, kind: str, n: int, offset: int = 0) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, "u1", n * width, offset).reshape(width, n).T).view(kind).ravel()
+
+
+def _opened(rows: int, id_bytes: int, size: int, run: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     data = pa.decompress(run, size, "zstd", asbytes=True)
-    counts = np.frombuffer(data, "<i8", rows)
-    windows = np.frombuffer(data, "<i4", rows * WIDTH, rows * 8).reshape(WIDTH, rows).T
-    return data[rows * (8 + 4 * WIDTH) :].split(b" "), windows, counts
+    windows = _from_planes(data, f"<u{id_bytes}", rows * WIDTH, rows * 8).reshape(WIDTH, rows).T
+    return data[rows * (8 + id_bytes * WIDTH) :].split(b" "), windows, _from_planes(data, "<i8", rows)
 
 
 def _merged(runs: list[tuple]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -217,7 +230,7 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
                     yield _batch(list(_runs(lang, *trie.spill(), parts)), RUN_SCHEMA)
 
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            for lang, text in zip(batch["lang"].to_pylist(), _values(batch["text"])):
                 trie = tries.setdefault(lang, Trie())
                 queue = waiting.setdefault(lang, [])
                 for step in _steps(text.translate(_PLAIN)):
@@ -235,9 +248,9 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
         runs: dict[str, list[tuple]] = {}
         gathered, limit = 0, GATHERED_ROWS
         for batch in batches:
-            for row in batch.to_pylist():
-                runs.setdefault(row["lang"], []).append(_opened(row["rows"], row["bytes"], row["run"]))
-                gathered += row["rows"]
+            for _, lang, rows, *run in zip(*map(_values, batch.columns)):
+                runs.setdefault(lang, []).append(_opened(rows, *run))
+                gathered += rows
                 if gathered > limit:
                     runs = {lang: [_merged(found)] for lang, found in runs.items()}
                     gathered = sum(len(found[0][2]) for found in runs.values())
@@ -249,7 +262,7 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").cast("binary").alias("text")
     ).filter("text IS NOT NULL")
-    return texts.mapInArrow(count_windows, RUN_SCHEMA).repartition(parts, "part").mapInArrow(merge_runs, COUNT_SCHEMA)
+    return texts.mapInArrow(count_windows, RUN_SCHEMA).repartitionById(int(parts), "part").mapInArrow(merge_runs, COUNT_SCHEMA)
 
 
 def _frequent(lang: str, words: list[bytes], windows: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple]:
@@ -273,6 +286,11 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     )
 
 
+def _values(column: pa.Array) -> Iterator:
+    """One value at a time, so that large ones are not all held twice."""
+    return (value.as_py() for value in column)
+
+
 def _part(words: Column, begin: Column | int, length: Column) -> Column:
     return F.array_join(F.slice(words, begin, length), " ")
 
