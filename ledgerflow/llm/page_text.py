@@ -4,9 +4,11 @@ Each page becomes a tree of its block elements, in which neighbouring siblings
 of one kind are folded into one node.  The trees of a host's pages are aligned
 by simple tree matching into one template.  A node whose text is the same on
 every page belongs to the template; nodes whose text varies are slots for
-content.  Slots that hold menus, notices, forms, comments and the like vary
-too: they are told by their element, their class names, or because their text
-is mostly links over all pages of the host.
+content.  A paragraph that every page has in such a slot is template too.  A
+heading belongs to what it stands above, so the same heading on every page stays
+if content follows.  Slots that hold menus, notices, forms, comments and the like
+vary too: they are told by their element, their class names, or because their
+text is mostly links over all pages of the host.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -35,9 +38,9 @@ BLOCKS = frozenset(
     "article main nav header footer aside form fieldset figure figcaption address details summary hr dialog menu center".split()
 )
 # Elements whose content is no text of the page.
-UNSEEN = frozenset("script style noscript template svg iframe textarea select button title head object canvas video audio".split())
+UNSEEN = frozenset("script style noscript template svg iframe textarea select button title object canvas video audio".split())
 # Elements whose content has no tags: it ends at their own closing tag.
-CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "textarea")}
+CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "textarea", "title")}
 FURNITURE = frozenset("nav header footer aside form menu dialog fieldset".split())
 # Words of class names, ids and roles that mark a block as no part of an article.
 FURNITURE_NAMES = frozenset(
@@ -47,16 +50,19 @@ FURNITURE_NAMES = frozenset(
     "replies discussion respond disqus share sharing social related recommended trending popular complementary contentinfo".split()
 )
 ARTICLE = frozenset(("article", "main"))
+# With one of these words, "header" names the heading of an article and not of the site.
+ENTRY_NAMES = frozenset("entry post article story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 DEEPEST = 60
 
 
 class Node:
-    __slots__ = ("label", "kids", "slot", "seen", "chars", "links", "low", "high")
+    __slots__ = ("label", "kids", "slot", "seen", "chars", "links", "low", "high", "common")
 
     def __init__(self, label: str, slot: int = 0):
         self.label, self.kids, self.slot = label, [], slot
         self.seen = self.chars = self.links = 0
-        self.low = self.high = None
+        self.low = self.high = self.common = None
 
     def shape(self) -> list:
         return [self.label, self.slot, [kid.shape() for kid in self.kids]]
@@ -68,6 +74,7 @@ def read_page(source: str) -> tuple[Node, list[tuple[int, str, int]]]:
     stack, count, blocks = [root], 1, []
     text: list[str] = []
     linked, in_link, at, skip = 0, False, 0, ""
+    beyond: Counter[str] = Counter()  # open elements that are nested too deep for the tree
 
     def close() -> None:
         nonlocal text, linked
@@ -89,11 +96,11 @@ def read_page(source: str) -> tuple[Node, list[tuple[int, str, int]]]:
                 unclosed.add(tag)
                 raw = False
         if skip:
-            if found[1] and tag == skip or skip == "head" and tag == "body":
-                skip = ""
-            if skip or tag != "body":
+            if skip != "title" or tag != "body":
+                if found[1] and tag == skip:
+                    skip = ""
                 continue
-            begin = before
+            skip, begin = "", before
         if begin < before:
             text.append(source[begin:before])
             linked += (before - begin) * in_link
@@ -108,14 +115,21 @@ def read_page(source: str) -> tuple[Node, list[tuple[int, str, int]]]:
             close()
             in_link = False
             if found[1]:
+                if beyond[tag]:
+                    beyond[tag] -= 1
+                    continue
                 for depth in range(len(stack) - 1, 0, -1):
                     if stack[depth].label.partition(".")[0] == tag:
                         del stack[depth:]
+                        beyond.clear()
                         break
                 continue
             if stack[-1].label.partition(".")[0] == "p" or tag in ("li", "tr", "td", "dt", "dd") and stack[-1].label.partition(".")[0] == tag:
                 stack.pop()
-            if tag == "hr" or len(stack) > DEEPEST:
+            if tag == "hr":
+                continue
+            if len(stack) > DEEPEST:
+                beyond[tag] = 1 if tag == "p" else beyond[tag] + 1
                 continue
             names = sorted({n for value in NAMES.findall(found[3]) for n in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower())})
             label = ".".join([tag, *names])
@@ -180,16 +194,19 @@ def _rebuilt(shape: list) -> Node:
     return node
 
 
-def content_nodes(template: Node) -> tuple[set[int], set[int], set[int]]:
+def content_nodes(template: Node) -> tuple[set[int], set[int], set[int], set[int]]:
     """Ids of the template's nodes that can hold text of a page's article.
 
     First all inside an article element, then those of them that are content,
-    then the content of pages that have no text in such an element.
+    then the content of pages that have no text in such an element.  Last the
+    marks of the paragraphs that all pages share within a slot for content.
     """
     slots: list[tuple[Node, bool, bool]] = []
 
     def walk(node: Node, article: bool, furniture: bool) -> None:
         tag, *names = node.label.split(".")
+        if article and tag == "header" or not ENTRY_NAMES.isdisjoint(names):
+            names = [name for name in names if name != "header"]
         furniture |= (tag in FURNITURE and not (article and tag == "header")) or not FURNITURE_NAMES.isdisjoint(names) and tag not in ("html", "body")
         article |= tag in ARTICLE or not {"article", "main"}.isdisjoint(names)
         if node.seen:
@@ -204,22 +221,46 @@ def content_nodes(template: Node) -> tuple[set[int], set[int], set[int]]:
         varying = [node for node in inside if node.low != node.high]
         constant = [] if varying and template.seen > 2 else inside
         rare = [node for node in inside if node.low == node.high and 2 * node.seen <= template.seen]
-        return {id(node) for node in (*varying, *constant, *rare)}
+        chosen = {id(node) for node in (*varying, *constant, *rare)}
+        headings(template, chosen, {id(node) for node in inside})
+        return chosen
+
+    def headings(node: Node, chosen: set[int], inside: set[int]) -> bool | None:
+        """Adds headings that stand above content.  Whether the node holds content; None if it has no text."""
+        follows, held = False, [id(node) in chosen] if node.seen else []
+        for kid in reversed(node.kids):
+            holds = headings(kid, chosen, inside)
+            if kid.label.partition(".")[0] in HEADINGS:
+                if follows and id(kid) in inside:
+                    chosen.add(id(kid))
+            elif holds is not None:
+                follows = holds
+            if holds is not None:
+                held.append(holds)
+        return any(held) if held else None
 
     articles = [node for node, article in free if article]
-    return {id(node) for node in articles}, content(articles), content([node for node, _ in free])
+    repeated = [
+        node.common for node, _ in free
+        if node.low != node.high and template.seen > 2 and 2 * node.seen > template.seen and node.label.partition(".")[0] not in HEADINGS
+    ]
+    return {id(node) for node in articles}, content(articles), content([node for node, _ in free]), set().union(*repeated)
 
 
-STATS = "host string, shape string, pages long, slot array<int>, seen array<long>, chars array<long>, links array<long>, low array<long>, high array<long>"
+STATS = "host string, shape string, pages long, slot array<int>, seen array<long>, chars array<long>, links array<long>, low array<long>, high array<long>, common array<array<long>>"
 
 PARTIAL = (
     "host string, part int, shape long, slot array<int>, node array<int>, filled array<int>, tree string, pages long, "
-    "seen array<long>, chars array<long>, links array<long>, low array<long>, high array<long>"
+    "seen array<long>, chars array<long>, links array<long>, low array<long>, high array<long>, common array<array<long>>"
 )
 # A host's shapes are aligned in so many parts, and the parts' templates with each other.
 PARTS = 64
 
 
+def _mark(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
 def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Statistics of every slot, by host and shape of the page."""
     for batch in batches:
@@ -230,23 +271,28 @@ def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             stats[0] += 1
             page: dict[int, list] = {}
             for slot, text, links in blocks:
-                own = page.setdefault(slot, [0, 0, 0])
-                own[:] = own[0] + len(text), own[1] + links, zlib.crc32(text.encode("utf-8", "replace"), own[2])
-            for slot, (chars, links, mark) in page.items():
-                total = stats[1].setdefault(slot, [0, 0, 0, mark, mark])
-                total[:] = total[0] + 1, total[1] + chars, total[2] + links, min(total[3], mark), max(total[4], mark)
-        rows = [(*key, pages, list(slots), *map(list, zip(*slots.values(), strict=True))) if slots else (*key, pages, *[[]] * 6) for key, (pages, slots) in found.items()]
+                own = page.setdefault(slot, [0, 0, 0, set()])
+                own[:3] = own[0] + len(text), own[1] + links, zlib.crc32(text.encode("utf-8", "replace"), own[2])
+                own[3].add(_mark(text))
+            for slot, (chars, links, mark, marks) in page.items():
+                total = stats[1].setdefault(slot, [0, 0, 0, mark, mark, marks])
+                total[:] = total[0] + 1, total[1] + chars, total[2] + links, min(total[3], mark), max(total[4], mark), total[5] & marks
+        for _, slots in found.values():
+            for total in slots.values():
+                total[5] = list(total[5])
+        rows = [(*key, pages, list(slots), *map(list, zip(*slots.values(), strict=True))) if slots else (*key, pages, *[[]] * 7) for key, (pages, slots) in found.items()]
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in STATS.split(", ")])
 
 
-def _add(node: Node, seen: int, chars: int, links: int, low: int, high: int) -> None:
+def _add(node: Node, seen: int, chars: int, links: int, low: int, high: int, common: list[int]) -> None:
     node.seen, node.chars, node.links = node.seen + seen, node.chars + chars, node.links + links
     node.low = low if node.low is None else min(low, node.low)
     node.high = high if node.high is None else max(high, node.high)
+    node.common = set(common) if node.common is None else node.common.intersection(common)
 
 
 def _stats(row) -> Iterator[tuple]:
-    return zip(row.slot, row.seen, row.chars, row.links, row.low, row.high, strict=True)
+    return zip(row.slot, row.seen, row.chars, row.links, row.low, row.high, row.common, strict=True)
 
 
 def _partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -265,7 +311,7 @@ def _partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 count += 1
                 node.slot = count
         used = [places[slot].slot for slot in filled]
-        row = (*key, xxhash.xxh64_intdigest(shape) - (1 << 63), list(places), [n.slot for n in places.values()], used, None, 0, *[[]] * 5)
+        row = (*key, xxhash.xxh64_intdigest(shape) - (1 << 63), list(places), [n.slot for n in places.values()], used, None, 0, *[[]] * 6)
         return pd.DataFrame([row], columns=columns)
 
     def part_done() -> pd.DataFrame:
@@ -276,6 +322,7 @@ def _partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if node.low is not None:
                 nodes.append(node)
         stats = [[getattr(n, c) for n in nodes] for c in ("slot", "seen", "chars", "links", "low", "high")]
+        stats.append([list(n.common) for n in nodes])
         return pd.DataFrame([(*key, None, stats[0], [], [], json.dumps(template.shape()), pages, *stats[1:])], columns=columns)
 
     pages = 0
@@ -304,9 +351,9 @@ def _wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     host, template, parts = None, Node(""), {}
 
     def done() -> pd.DataFrame:
-        kinds = content_nodes(template)
-        rows = [(host, part, *[[slot for slot, node in places.items() if id(node) in kind] for kind in kinds]) for part, places in parts.items()]
-        return pd.DataFrame(rows, columns=["host", "part", "articles", "in_articles", "anywhere"])
+        *kinds, repeated = content_nodes(template)
+        rows = [(host, part, *[[slot for slot, node in places.items() if id(node) in kind] for kind in kinds], list(repeated)) for part, places in parts.items()]
+        return pd.DataFrame(rows, columns=["host", "part", "articles", "in_articles", "anywhere", "repeated"])
 
     for batch in batches:
         for row in batch.itertuples(index=False):
@@ -328,7 +375,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for page_id, url, host, source in batch.itertuples(index=False):
             tree, blocks = read_page(source)
-            rows.append((page_id, url, host, xxhash.xxh64_intdigest(json.dumps(tree.shape())) - (1 << 63), [{"slot": b[0], "text": b[1]} for b in blocks]))
+            rows.append((page_id, url, host, xxhash.xxh64_intdigest(json.dumps(tree.shape())) - (1 << 63), [{"slot": b[0], "text": b[1], "mark": _mark(b[1])} for b in blocks]))
         yield pd.DataFrame(rows, columns=["page_id", "url", "host", "shape", "blocks"]).astype({"page_id": "Int64"})
 
 
@@ -349,17 +396,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     dealt = shapes.repartition("host", "part").sortWithinPartitions("host", "part", "shape")
     partial = stage(dealt.mapInPandas(_partial, PARTIAL), "page-templates")
     templates = partial.filter("tree IS NOT NULL").repartition("host").sortWithinPartitions("host", "part")
-    learned = templates.mapInPandas(_wrappers, "host string, part int, articles array<int>, in_articles array<int>, anywhere array<int>")
+    learned = templates.mapInPandas(_wrappers, "host string, part int, articles array<int>, in_articles array<int>, anywhere array<int>, repeated array<long>")
     content = F.when(F.arrays_overlap("filled", "articles"), F.col("in_articles")).otherwise(F.col("anywhere"))
     pairs = F.filter(F.arrays_zip("slot", "node"), lambda p: F.array_contains("content", p["node"]))
     wrappers = partial.filter("tree IS NULL").select("host", "part", "shape", "slot", "node", "filled").join(learned, ["host", "part"]).withColumn(
         "content", content
-    ).select("host", "shape", F.transform(pairs, lambda p: p["slot"]).alias("slots"))
+    ).select("host", "shape", F.transform(pairs, lambda p: p["slot"]).alias("slots"), "repeated")
     # Written first: Spark then knows the size and broadcasts only a small table.
     read = rows.select("page_id", "url", "host", "html").mapInPandas(
-        _blocks, "page_id long, url string, host string, shape long, blocks array<struct<slot:int,text:string>>"
+        _blocks, "page_id long, url string, host string, shape long, blocks array<struct<slot:int,text:string,mark:long>>"
     )
-    own = F.filter("blocks", lambda b: F.array_contains("slots", b["slot"]))
+    own = F.filter("blocks", lambda b: F.array_contains("slots", b["slot"]) & ~F.array_contains("repeated", b["mark"]))
     text = F.coalesce(F.array_join(F.transform(own, lambda b: b["text"]), "\n\n"), F.lit(""))
     return read.join(stage(wrappers, "page-wrappers"), ["host", "shape"], "left").select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
