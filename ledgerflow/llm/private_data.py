@@ -7,12 +7,15 @@ further spans: tokens that mix letters and digits, and grouped digits.
 
 A proposal is private if it has a sign of it: a word such as ``call`` or
 ``passport`` or an assigning name before it, or the format of a phone number,
-a national id or an issued access key.  Gradient-boosted trees learn from the
-signed proposals how such values look, and judge those without a sign; checked
-phone numbers without their country code are further examples.  The trees see
-neither words nor names before a value.  A threshold calibrated on held-out
-proposals decides.  The trees are written out as a column expression, so texts
-are judged where they are read, without a shuffle and without Python.
+a national id or an issued access key.  Others have a sign of being ordinary: a
+word such as ``order`` or ``total`` or a currency before them, the format of a
+date, or the length of a card number with a wrong check digit.  Gradient-boosted
+trees learn from these two kinds, and judge the proposals without any sign, from
+their format and from what follows them; checked phone numbers without their
+country code are further examples.  The trees see nothing that stands before a
+value, as most signs do.  A threshold calibrated on held-out proposals decides.
+The trees are written out as a column expression, so texts are judged where they
+are read, without a shuffle and without Python.
 """
 
 from __future__ import annotations
@@ -58,26 +61,58 @@ NAME = (
     r"[\"']?[\x20\t]{0,9}[=:]{1,2}[\x20\t]{0,9}"
 )
 NAMED_VALUE = NAME + r"""(?:"[^"\r\n]++"|'[^'\r\n]++'|["']?[^\s"']*[^\s"'.,;:)\]}>])"""
+ORDINARY = (
+    r"(?i)(?:[$\x{20ac}\x{a3}\x{a5}#]|\b(?:order|part|item|model|version|build|release|isbn|page|line|row|total|sum|price|cost|amount|sold|paid|"
+    r"population|about|usd|eur|gbp)\b[^\p{L}\p{N}]{0,4}(?:(?:number|no|nr|id|of|is)\b[^\p{L}\p{N}]{0,4}){0,2})$"
+)
+DATE = r"^(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})$"
 COUNTRY_CODE = r"^\+(?:[0-9]{1,3}[^0-9]+|[0-9]{2})"
-FEATURES = ("length", "digits", "capitals", "separators", "distinct", "switches", "words", "groups")
+FEATURES = ("length", "digits", "capitals", "separators", "distinct", "switches", "words", "groups", "digits_after", "capitals_after", "symbols_after")
 CONTEXT = 48
+CHUNK = 64
+
+
+def _bound(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _matches(text: Column, values: Column, pattern: str) -> Column:
-    """(start, end, value) of each match; ``values`` are the matches in order."""
+    """(start, end, value, before, after) of each match; ``values`` are the matches in order.
+
+    ``before`` and ``after`` reach to the next match, at most CONTEXT characters.
+
+    The positions are summed up in chunks of matches, as each step copies what
+    has been found so far: the time stays close to linear in long texts.
+    """
     gaps = F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    match = "struct<start:int,end:int,value:string,before:string,after:string>"
+    empty = F.array().cast(f"array<{match}>")
 
     def add(state: Column, pair: Column) -> Column:
         start = state["end"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         return F.struct(end.alias("end"), F.concat(
-            state["found"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))
+            state["found"], F.array(F.struct(
+                start.alias("start"), end.alias("end"), pair["value"].alias("value"),
+                F.right(pair["gap"], F.lit(CONTEXT)).alias("before"), F.substring(pair["next"], 1, CONTEXT).alias("after"),
+            ))
         ).alias("found"))
 
-    pairs = F.filter(F.arrays_zip(gaps.alias("gap"), values.alias("value")), lambda p: p["value"].isNotNull())
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("end"), empty.alias("found")), add, lambda state: state["found"])
-    return F.when(F.size(values) > 0, walked).otherwise(empty)
+    def add_chunk(state: Column, chunk: Column) -> Column:
+        walked = F.aggregate(chunk, F.struct(state["end"].alias("end"), empty.alias("found")), add)
+        return _bound(walked, lambda w: F.struct(w["end"].alias("end"), F.concat(state["found"], F.array(w["found"])).alias("found")))
+
+    def walk(pairs: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(0), F.size(pairs), F.lit(CHUNK)), lambda at: F.slice(pairs, at + 1, CHUNK))
+        none = F.array().cast(f"array<array<{match}>>")
+        return F.aggregate(chunks, F.struct(F.lit(0).alias("end"), none.alias("found")), add_chunk, lambda state: F.flatten(state["found"]))
+
+    def pairs(gap: Column) -> Column:
+        zipped = F.arrays_zip(gap.alias("gap"), F.slice(gap, 2, F.size(gap)).alias("next"), values.alias("value"))
+        return F.filter(zipped, lambda p: p["value"].isNotNull())
+
+    return F.when(F.size(values) > 0, _bound(gaps, lambda gap: _bound(pairs(gap), walk))).otherwise(empty)
 
 
 def _digits(value: Column) -> Column:
@@ -122,11 +157,10 @@ def _with_spans(docs: DataFrame) -> DataFrame:
     def labelled(kind: str) -> Column:
         return F.transform(F.filter(kind, lambda m: _valid(kind, m["value"])), lambda m: F.struct(F.lit(kind).alias("kind"), m["start"], m["end"]))
 
-    def place(start: Column, end: Column, value: Column) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
-
-    local = F.transform(F.filter("phone", lambda m: _valid("phone", m["value"])), lambda m: place(
-        m["start"] + F.length(F.regexp_extract(m["value"], COUNTRY_CODE, 0)), m["end"], F.regexp_replace(m["value"], COUNTRY_CODE, "")))
+    local = F.transform(F.filter("phone", lambda m: _valid("phone", m["value"])), lambda m: F.struct(
+        (m["start"] + F.length(F.regexp_extract(m["value"], COUNTRY_CODE, 0))).alias("start"), m["end"].alias("end"),
+        F.regexp_replace(m["value"], COUNTRY_CODE, "").alias("value"), m["before"].alias("before"), m["after"].alias("after"),
+    ))
     values = F.transform("named", lambda m: F.struct(
         (m["start"] + F.length(F.regexp_extract(m["value"], f"^{NAME}[\"']?", 0))).alias("start"),
         (m["end"] - m["value"].rlike("[\"']$").cast("int")).alias("end")))
@@ -147,20 +181,24 @@ def _with_spans(docs: DataFrame) -> DataFrame:
 
     def rated(kind: str, places: str) -> Column:
         def features(m: Column) -> Column:
-            value, text = m["value"], F.col("text")
-            before = F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
+            value, before, after = m["value"], m["before"], m["after"]
             signed = before.rlike(ASSIGNED) | value.rlike(ISSUED) if kind == "secret" else before.rlike(PERSONAL) | value.rlike(f"^{GROUPED}$")
-            share = lambda drop: 1 - F.length(F.regexp_replace(value, drop, "")) / F.length(value)
+            ordinary = before.rlike(ORDINARY) | value.rlike(DATE) | (F.length(_digits(value)).between(13, 19) & (F.lit(kind) == "number"))
+            part = lambda of, drop: 1 - F.length(F.regexp_replace(of, drop, "")) / F.greatest(F.length(of), F.lit(1))
+            share = lambda drop: part(value, drop)
             return F.struct(
                 F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"),
                 overlaps("base", m).alias("known"), overlaps("values", m).alias("named"),
                 (F.lit(True) if places == "local" else signed).alias("private"),
+                (F.lit(False) if places == "local" else ordinary).alias("ordinary"),
                 F.least(F.length(value), F.lit(99)).cast("double").alias("length"),
                 share("[0-9]+").alias("digits"), share("[A-Z]+").alias("capitals"), share("[^A-Za-z0-9]+").alias("separators"),
                 (F.size(F.array_distinct(F.split(value, ""))) / F.length(value)).alias("distinct"),
                 (F.size(F.split(value, "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")) / F.length(value)).alias("switches"),
                 share("[A-Za-z][a-z]{3,}").alias("words"),
                 F.size(F.split(value, r"[^0-9A-Za-z]+")).cast("double").alias("groups"),
+                part(after, "[0-9]+").alias("digits_after"), part(after, r"\p{Lu}+").alias("capitals_after"),
+                part(after, r"[^\p{L}\p{N}\s]+").alias("symbols_after"),
             )
         return F.transform(places, features)
 
@@ -178,15 +216,19 @@ def _tree(node, row) -> Column:
     return F.when(row[FEATURES[split.featureIndex()]] <= float(split.threshold()), _tree(node.leftChild(), row)).otherwise(_tree(node.rightChild(), row))
 
 
-def learn_judge(docs: DataFrame, rows: int = 20000, precision: float = 0.95):
-    """A function from a proposal without a sign to whether it is private, fitted
-    on at most ``rows`` proposals and examples of the given texts, chosen by hash.
+def learn_judge(docs: DataFrame, rows: int = 20000, texts: int = 100000, precision: float = 0.95):
+    """A function from a proposal without a sign to whether it is private.
 
-    The threshold is the lowest score at and above which held-out proposals
-    reach ``precision``; without one, nothing is added.
+    It is fitted on at most ``rows`` proposals with one sign and examples, from
+    about ``texts`` of the given texts, both chosen by hash.  The threshold is
+    the lowest score at and above which held-out proposals reach ``precision``,
+    counted with one hit and one miss more, so that a few do not decide; without
+    one, nothing is added.
     """
-    taught = F.concat(F.filter("proposed", lambda p: ~p["known"]), "examples")
-    pool = _with_spans(docs).select(F.explode(taught).alias("p")).select("p.*")
+    share = min(1.0, texts / max(docs.count(), 1))
+    chosen = docs.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    taught = F.concat(F.filter("proposed", lambda p: ~p["known"] & (p["private"] != p["ordinary"])), "examples")
+    pool = _with_spans(chosen).select(F.explode(taught).alias("p")).select("p.*")
     pool = pool.select("private", "kind", *FEATURES, F.xxhash64("start", "end", *FEATURES).alias("turn")).orderBy("turn").limit(rows)
     sample = stage(pool.withColumn("label", F.col("private").cast("double")), "proposed-spans")
     grown, held = sample.filter("turn % 3 <> 0"), sample.filter("turn % 3 = 0")
@@ -202,7 +244,7 @@ def learn_judge(docs: DataFrame, rows: int = 20000, precision: float = 0.95):
     threshold = None
     for step in steps:  # at most a few hundred rounded scores
         hit, total = hit + step.hit, total + step.n
-        if hit >= precision * total:
+        if hit + 1 >= precision * (total + 2):
             threshold = step.score
     return (lambda proposal: F.lit(False)) if threshold is None else (lambda proposal: F.round(score(proposal), 2) >= threshold)
 
@@ -211,13 +253,14 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     """``document`` (a struct of the given columns), ``text``, ``base`` and ``added``.
 
     ``base`` and ``added`` are arrays of (kind, start, end) in code points, the
-    end exclusive; base spans by kind in the order of PATTERNS, then by start.
-    Added spans never overlap base ones.  Null texts count as empty; repeated
+    end exclusive; base spans by kind in the order of PATTERNS, then by start,
+    added ones by kind (number, secret), then by start.  Added spans never
+    overlap base ones.  Null texts count as empty; repeated
     rows stay.
     """
     judge = learn_judge(docs)
-    chosen = F.filter("proposed", lambda p: ~p["known"] & ~p["named"] & (p["private"] | judge(p)))
-    added = F.concat("named", F.transform(chosen, lambda p: F.struct(p["kind"], p["start"], p["end"])))
+    chosen = F.filter("proposed", lambda p: ~p["known"] & ~p["named"] & (p["private"] | ~p["ordinary"] & judge(p)))
+    added = F.array_sort(F.concat("named", F.transform(chosen, lambda p: F.struct(p["kind"], p["start"], p["end"]))))
     return _with_spans(docs).select("document", "text", "base", added.alias("added"))
 
 
