@@ -1,9 +1,11 @@
 """URL filter: rules by host and path first, a classifier for the rest.
 
 The classifier is a set of gradient-boosted trees on the URL's spelling:
-lengths, depth, digit share, entropy, parameter counts, and how often labelled
-URLs with the same host suffix were blocked.  It learns from the URLs that the
-rules decide.
+lengths, depth, digit share, entropy, parameter counts, and how often URLs with
+the same host suffix were blocked.  It learns what sets the URLs that rules block
+apart from all others, those without a rule included: else it would block
+whatever looks unlike the allowed ones.  A URL without a rule is blocked only
+above a score that was precise on hosts kept out of the training.
 """
 
 from __future__ import annotations
@@ -20,13 +22,13 @@ from ledgerflow.llm.staging import stage
 
 FEATURES = (
     "url_length", "host_length", "labels", "depth", "digit_share", "hyphens",
-    "entropy", "parameters", "has_fragment", "secure", "suffix_rate", "folder_rate",
+    "entropy", "parameters", "has_fragment", "secure", "suffix_rate",
 )
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path; both empty for null and without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.expr("substr({0}, instr({0}, '://') + 3)".format("url")))
+    rest = F.when(F.instr(url, "://") > 0, F.substring(url, F.instr(url, "://") + 3, F.length(url)))
     host = F.regexp_extract(rest, r"^[^/?#]*", 0)
     path = F.regexp_extract(F.substring(rest, F.length(host) + 1, F.length(rest)), r"^[^?#]*", 0)
     lower = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -67,46 +69,55 @@ def _spelling(urls: DataFrame) -> DataFrame:
         count("#").alias("has_fragment"),
         F.lower(url).startswith("https").cast("double").alias("secure"),
         F.regexp_extract("host", r"[^.]*$", 0).alias("suffix"),
-        F.regexp_extract("path", r"^/([^/]*)/", 1).alias("folder"),
     )
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled_rows: int = 20000) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled_rows: int = 20000, precision: float = 0.9) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) of every row.
 
     ``rules`` are (verdict, rule) pairs; the classifier judges what no rule
     covers and leaves ``rule`` null.  It is fitted on at most ``labelled_rows``
-    of the URLs that rules decide, chosen by hash.  If these are all of one
-    verdict or none, uncovered URLs are allowed.  Null URLs have an empty host
-    and path.  ``pages`` needs page_id and url; rows may repeat.
+    URLs, chosen by hash, and blocks above the lowest score at which at least
+    ``precision`` of the blocked URLs on held-out hosts were blocked by a rule.
+    Without such a score, or with URLs of one verdict only, it allows.  Null
+    URLs have an empty host and path and are allowed.  ``pages`` needs page_id
+    and url; rows may repeat.
     """
     urls = pages.select("page_id", F.col("url").cast("string").alias("url"))
     host, path = host_and_path(F.col("url"))
     parted = urls.select("page_id", "url", host.alias("host"), path.alias("path"))
     ruled = parted.withColumn("by_rule", longest_rule(F.col("host"), F.col("path"), rules))
-    sample = ruled.filter("by_rule IS NOT NULL").orderBy(F.xxhash64("url"), "page_id").limit(labelled_rows)
-    labelled = stage(_spelling(sample.drop("page_id")).withColumn("label", (F.col("by_rule.verdict") == "block").cast("double")), "labelled-urls")
-    total = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("blocked")).first()
+    sample = ruled.filter("host <> ''").orderBy(F.xxhash64("url"), "page_id").limit(labelled_rows)
+    blocked = F.coalesce(F.col("by_rule.verdict") == "block", F.lit(False)).cast("double")
+    labelled = stage(_spelling(sample.drop("page_id")).withColumn("label", blocked), "labelled-urls")
+    held_out = F.pmod(F.xxhash64("host"), F.lit(3)) == 0
+    known = labelled.filter(~held_out)
+    total = known.agg(F.count("*").alias("n"), F.sum("label").alias("blocked")).first()
     answer = ["page_id", "host", "path", "by_rule.rule"]
+    allowed = ruled.select(*answer, F.coalesce("by_rule.verdict", F.lit("allow")).alias("verdict"))
     if not total.n or total.blocked in (0, total.n):
-        return ruled.select(*answer, F.coalesce("by_rule.verdict", F.lit("allow")).alias("verdict"))
+        return allowed
     mean = total.blocked / total.n
-
-    def rates(key: str) -> DataFrame:
-        """Share of blocked URLs by key, drawn to the mean where there are few."""
-        seen = labelled.groupBy(key).agg(((F.sum("label") + 10 * mean) / (F.count("*") + 10)).alias(f"{key}_rate"))
-        return seen
-
-    suffixes, folders = stage(rates("suffix"), "suffix-rates"), stage(rates("folder"), "folder-rates")
+    # Share of blocked URLs by suffix, drawn to the mean where there are few.
+    seen = known.groupBy("suffix").agg(((F.sum("label") + 10 * mean) / (F.count("*") + 10)).alias("suffix_rate"))
+    suffixes = stage(seen, "suffix-rates")
 
     def rated(rows: DataFrame) -> DataFrame:
-        """The rate tables have at most ``labelled_rows`` rows, so they are broadcast."""
-        return rows.join(F.broadcast(suffixes), "suffix", "left").join(F.broadcast(folders), "folder", "left").fillna(
-            mean, ["suffix_rate", "folder_rate"]
-        )
+        """The table of rates has at most ``labelled_rows`` rows, so it is broadcast."""
+        return rows.join(F.broadcast(suffixes), "suffix", "left").fillna(mean, ["suffix_rate"])
 
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(vectors.transform(rated(labelled)).select("features", "label"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(vectors.transform(rated(known)).select("features", "label"))
+    score = F.round(vector_to_array("probability")[1], 2)
+    tried = model.transform(vectors.transform(rated(labelled.filter(held_out)))).groupBy(score.alias("score"))
+    hit = total = 0
+    threshold = None
+    for step in tried.agg(F.sum("label").alias("hit"), F.count("*").alias("n")).orderBy(F.desc("score")).collect():  # at most 101 scores
+        hit, total = hit + step.hit, total + step.n
+        if hit + 1 >= precision * (total + 2):  # one hit and one miss more: a few URLs do not decide
+            threshold = step.score
+    if threshold is None:
+        return allowed
     scored = model.transform(vectors.transform(rated(_spelling(ruled))))
-    judged = F.when(vector_to_array("probability")[1] > 0.5, "block").otherwise("allow")
+    judged = F.when((score >= threshold) & (F.col("host") != ""), "block").otherwise("allow")
     return scored.select(*answer, F.coalesce("by_rule.verdict", judged).alias("verdict"))
