@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.model import AP, AR
 from ledgerflow.operators import aging as aging_ops
-from ledgerflow.operators import balances, collections, delay_model, intake, netting, notices, quality, reports
+from ledgerflow.operators import balances, closing, collections, delay_model, intake, netting, notices, quality, reports
 from ledgerflow.sources.ledger_io import read_ledger, read_table
 
 # Default valuation date: the close of the books the jobs are usually run on.
@@ -411,3 +411,40 @@ def cash_forecast(
 def payment_anomalies(spark: SparkSession, location: str, late_days: int = 30) -> DataFrame:
     """Payments that do not fit their invoice or were recorded late."""
     return quality.payment_anomalies(read_ledger(spark, location), late_days)
+
+
+# ---------------------------------------------------------------- closing
+
+def vat_return(spark: SparkSession, location: str) -> DataFrame:
+    """Tax to pay per month, unused credit carried on."""
+    return closing.tax_return(read_ledger(spark, location))
+
+
+def duplicate_supplier_invoices(
+    spark: SparkSession, location: str, today: dt.date = VALUATION_DATE, days: int = 30
+) -> DataFrame:
+    """Purchase invoices probably entered twice, and what was paid on them too often."""
+    return closing.doubled_supplier_invoices(read_ledger(spark, location), today, days)
+
+
+def invoice_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of every invoice, from the change records."""
+    return closing.invoice_versions(read_ledger(spark, location), read_table(spark, location, "invoice_updates"))
+
+
+def month_end_restatements(
+    spark: SparkSession,
+    location: str,
+    from_month: dt.date = HISTORY_FROM,
+    to_month: dt.date = HISTORY_TO,
+    close_days: int = 5,
+) -> DataFrame:
+    """Month-end balances that entries recorded after the close changed."""
+    return closing.restated_balances(read_ledger(spark, location), from_month, to_month, close_days)
+
+
+def bad_debt_allowance(
+    spark: SparkSession, location: str, report_date: dt.date = REPORT_DATE, months: int = 12
+) -> DataFrame:
+    """Allowance for bad debts per customer and aging bucket."""
+    return closing.bad_debt_allowance(read_ledger(spark, location), report_date, months)

@@ -9,6 +9,7 @@ checked against plain-Python models instead.
 from __future__ import annotations
 
 from ledgerflow.operators import aging_sql as A
+from ledgerflow.operators import closing_sql as L
 from ledgerflow.operators import collections_sql as C
 from ledgerflow.operators import intake_sql as I
 from ledgerflow.operators import maintenance_sql as M
@@ -101,6 +102,11 @@ def reference_queries() -> dict[str, str]:
         "dso_by_customer": C.DSO.format(**months),
         "ar_bucket_migration": C.BUCKET_MIGRATION.format(**months),
         "customer_statements": C.STATEMENTS.format(from_date="2026-04-01", to_date=today, **months),
+        "vat_return": L.TAX_RETURN,
+        "duplicate_supplier_invoices": L.DOUBLED_INVOICES.format(ap=ap, days=30),
+        "invoice_history": L.INVOICE_VERSIONS,
+        "month_end_restatements": L.RESTATED_BALANCES.format(close_days=5, **months),
+        "bad_debt_allowance": L.BAD_DEBT_ALLOWANCE.format(report_date=report, months=12),
         "payment_anomalies": C.PAYMENT_ANOMALIES.format(late_days=30),
         "constraint_violations": Q.violations_sql(),
         "constraint_summary": Q.summary_sql(),
