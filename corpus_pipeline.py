@@ -18,30 +18,31 @@ from ledgerflow.llm.queries import default_tokenizer, read_table
 from ledgerflow.llm.staging import stage
 
 
-ROW = "_row"
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a number of their own, since ids may be missing or repeated.
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number of their own, since ids may be missing or repeated, and its column.
 
     They are written, so that every later reader sees the same numbers.
     """
-    return stage(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    taken = {c.lower() for c in docs.columns}
+    row = "_row"
+    while row in taken:
+        row += "_"
+    return stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    rows = _numbered(docs)
-    judged = judge_quality(rows, read_table(spark, location, "labels"), ("doc_id", ROW))
-    return rows.join(judged.filter("kept").select(ROW), ROW, "left_semi").drop(ROW)
+    rows, row = _numbered(docs)
+    judged = judge_quality(rows, read_table(spark, location, "labels"), ("doc_id", row))
+    return rows.join(judged.filter("kept").select(row), row, "left_semi").drop(row)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """The document with the smallest id of each group stays, once; one without an id only if none has any."""
-    rows = _numbered(docs)
-    groups = near_duplicate_groups(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
-    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min_by(ROW, by_id).alias(ROW))
-    return rows.join(first, ROW, "left_semi").drop(ROW)
+    rows, row = _numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min_by(row, by_id).alias(row))
+    return rows.join(first, row, "left_semi").drop(row)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
