@@ -10,8 +10,9 @@ Sorting every place of a large corpus would shuffle many times its size.  So
 places are first gathered in runs that share the smallest 32-byte bucket name
 among their next places; equal passages have equal such names.  Only one row
 per run is sorted.  A run whose whole text came earlier is repeated; a run that
-is the first of its text, but shares its smallest name with other texts, may
-repeat in part, and only its places are sorted one by one.
+is the first of its text may repeat in part if it shares its smallest name with
+other texts, or if that name comes again within reach, as where a short pattern
+repeats.  Only the places of such runs are sorted one by one.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ def refine(names: np.ndarray, offset: int) -> np.ndarray:
 
 def bucket_names(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Names of the first 32 and of the first 100 bytes at every place."""
-    names = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).copy()
+    names = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)) * np.uint64(0xFF51AFD7ED558CCD)
+    names ^= names >> np.uint64(32)  # else texts that differ in a few letters could get one name
     names = refine(refine(names, 8), 16)
     return names, refine(refine(names, 32), WIDTH - 64)
 
@@ -82,20 +84,23 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         step = np.arange(len(full)) - np.repeat(begin, np.diff(np.append(begin, len(full))))
         begin = np.flatnonzero(change | (step % REACH == 0))
         count = np.diff(np.append(begin, len(full)))
+        # Where a string starts twice in a run, the run's smallest name is met there and again within reach.
+        met_again = np.append((short[: len(full) - 1] == low[:-1]) & (low[1:] == low[:-1]), False)
+        recurs = np.logical_or.reduceat(met_again, begin)[inside[begin]]
         begin, count = begin[inside[begin]], count[inside[begin]]
         pair = np.stack((full[begin] + count.astype(np.uint64), full[begin + count - 1]), axis=1)
         text = refine(pair.reshape(-1), 1)[::2]
         ids = rows["id"].to_numpy(np.int64)[doc[begin]]
         at = begin - begins[doc[begin]]
         order = np.lexsort((at, ids, text))
-        text, ids, at, count, anchor = text[order], ids[order], at[order], count[order], low[begin][order]
+        text, ids, at, count, anchor, recurs = text[order], ids[order], at[order], count[order], low[begin][order], recurs[order]
         again = np.concatenate(([False], text[1:] == text[:-1]))
         first = np.maximum.accumulate(np.where(again, 0, np.arange(len(text))))
         again &= (ids != ids[first]) | (at != at[first])
-        out = pd.DataFrame({"anchor": anchor.view(np.int64), "body": text.view(np.int64), "id": ids, "at": at, "n": count, "repeated": again})
+        out = pd.DataFrame({"anchor": anchor.view(np.int64), "body": text.view(np.int64), "id": ids, "at": at, "n": count, "repeated": again, "recurs": recurs})
         known = out[again].sort_values(["id", "at"])
         joined = (known["id"].diff() != 0) | (known["at"] != known["at"].shift() + known["n"].shift())
-        merged = known.groupby(joined.cumsum()).agg({"anchor": "first", "body": "first", "id": "first", "at": "first", "n": "sum", "repeated": "first"})
+        merged = known.groupby(joined.cumsum()).agg({"anchor": "first", "body": "first", "id": "first", "at": "first", "n": "sum", "repeated": "first", "recurs": "first"})
         yield pd.concat([out[~again], merged])
 
 
@@ -149,12 +154,12 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
         text_or_empty(F.col("text")).alias("text"),
     )
-    runs = texts.select("id", "text").mapInPandas(_runs, "anchor long, body long, id long, at int, n int, repeated boolean")
+    runs = texts.select("id", "text").mapInPandas(_runs, "anchor long, body long, id long, at int, n int, repeated boolean, recurs boolean")
     order = Window.partitionBy("anchor").orderBy("body", "id", "at")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     firsts = runs.select(
         "*", F.lag(F.struct("body", "id", "at")).over(order).alias("last"),
-        (F.first("body").over(whole) != F.last("body").over(whole)).alias("shared"),
+        (F.col("recurs") | (F.first("body").over(whole) != F.last("body").over(whole))).alias("shared"),
     )
     same = (F.col("last.body") == F.col("body")) & ((F.col("last.id") != F.col("id")) | (F.col("last.at") != F.col("at")))
     judged = firsts.select("id", "at", "n", (F.col("repeated") | F.coalesce(same, F.lit(False))).alias("repeated"), "shared")

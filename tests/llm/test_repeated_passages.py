@@ -40,3 +40,12 @@ def test_repeated_rows_keep_their_text(spark):
     got = [(r.doc_id, r.n_removed) for r in remove_repeated(docs).orderBy("doc_id").collect()]
     assert got == [(None, 0), (4, len(text)), (4, len(text)), (6, 0)]
     assert remove_repeated(docs.limit(0)).count() == 0
+
+
+def test_strings_that_repeat_within_a_few_bytes(spark):
+    rng = random.Random(4)
+    some = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    docs = [(1, "x" * 150), (2, some(40) + "-" * 120 + some(40)), (3, some(7) * 20), (4, some(60) * 3), (5, "y" * 237)]
+    got = sorted(tuple(r)[:5] for r in remove_repeated(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    assert got == plain(docs)
+    assert all(n_removed for _, _, n_removed, *_ in got)
