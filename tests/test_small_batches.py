@@ -1,12 +1,33 @@
 """Small changes cost little: streams and stores do no work on what a batch leaves alone."""
 
+import datetime as dt
 import os
 
+from ledgerflow.model import SCHEMAS
+from ledgerflow.plans import publishing
 from ledgerflow.plans.workspace import new_run_dir
 from ledgerflow.sources.ledger_io import write_ledger
 from ledgerflow.streaming import jobs as streams
 from tests.conftest import customer, invoice, make_ledger, payment
 
+NOW = dt.datetime(2026, 6, 30, 18, 0)
+
+
+def test_changed_rows_take_the_place_of_stored_ones(spark):
+    # Two rows share id 2, as after a faulty export.
+    rows = [invoice(n, 1, "2026-01-01", "2026-02-01", 100, number) for n, number in ((1, "A"), (2, "B"), (2, "C"), (3, "D"))]
+    plain = new_run_dir(spark, "plain")
+    write_ledger(make_ledger(spark, customers=[customer(1)], ar_invoices=rows), plain)
+    store = publishing.create_store(spark, plain, new_run_dir(spark, "store"))
+    stored = store.manifest()["tables"]["ar_invoices"]
+    for ids, status in (((1, 2), "Paid"), ((2, 3), "Partially Paid")):
+        changes = spark.createDataFrame([(n, status) for n in ids], "invoice_id long, status_after string")
+        store.publish(changed={"ar_invoices": publishing.maintenance.set_status(store.read().ar_invoices, changes, NOW)})
+    assert store.manifest()["tables"]["ar_invoices"] == stored
+    found = sorted((r.invoice_number, r.status) for r in store.read().ar_invoices.collect())
+    assert found == [("A", "Paid"), ("B", "Partially Paid"), ("C", "Partially Paid"), ("D", "Partially Paid")]
+    assert store.read().ar_invoices.schema.names == SCHEMAS["ar_invoices"].names
+
 
 def test_stream_state_has_no_more_parts_than_tasks_run_at_once(spark, tmp_path):
     ledger = make_ledger(
@@ -22,3 +43,17 @@ def test_stream_state_has_no_more_parts_than_tasks_run_at_once(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     parts = [name for name in os.listdir(tmp_path / "aging/checkpoint/state/0") if name.isdigit()]
     assert len(parts) == max(streams.STATE_PARTS, spark.sparkContext.defaultParallelism)
+
+
+def test_steps_after_a_micro_batch_adapt_to_its_size(spark, tmp_path):
+    source = tmp_path / "numbers"
+    spark.range(50).write.parquet(str(source))
+    found = []
+
+    def count_parts(batch, _):
+        rows = streams.landed(spark, batch, "numbers")
+        found.append((rows.count(), rows.sparkSession.conf.get("spark.sql.adaptive.enabled"), batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+
+    counts = spark.readStream.schema("id long").parquet(str(source)).groupBy("id").count()
+    streams._run_updates(counts, count_parts, str(tmp_path / "checkpoint"))
+    assert found == [(50, "true", "false")]
