@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.model import SCHEMAS, TABLES, Ledger
-from ledgerflow.operators.lineage import written
+from ledgerflow.operators.lineage import cut
 from ledgerflow.operators.maintenance import apply_defaults, assign_ids
 from ledgerflow.operators.quality import FOREIGN_KEYS, UNIQUE, key_of, row_rules
 
@@ -74,7 +74,7 @@ def _numbered_copies(rows: DataFrame, table: str) -> DataFrame:
     place = F.coalesce(F.col(columns[0]), F.xxhash64(*columns))
     once = rows.withColumn("_place", place).repartition("_place").dropDuplicates(["_place", *columns])
     turn = F.row_number().over(Window.partitionBy("_place").orderBy(*columns))
-    return written(once.withColumn("_turn", turn).drop("_place").withColumn("_row", F.monotonically_increasing_id()), f"given-{table}")
+    return cut(once.withColumn("_turn", turn).drop("_place").withColumn("_row", F.monotonically_increasing_id()), f"given-{table}")
 
 
 def _decide(table: str, rows: DataFrame, parents: DataFrame | None, stored: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def _decide(table: str, rows: DataFrame, parents: DataFrame | None, stored: Data
     else:
         orphan = F.when(F.col("parent_id").isNull(), F.lit("FOREIGN_KEY"))
         facts = facts.join(parents, "_parent", "left").withColumn("_reason", F.coalesce("_broken", orphan))
-    facts = written(facts.drop("_parent", "_broken"), f"facts-{table}")
+    facts = cut(facts.drop("_parent", "_broken"), f"facts-{table}")
     # The smallest id wins a number that no stored row holds; ids tell the winners apart.
     free = facts.filter("_reason IS NULL AND _turn = 1").join(
         stored.select(key_of(table, number).alias("_key")), "_key", "left_anti"
@@ -99,7 +99,7 @@ def _decide(table: str, rows: DataFrame, parents: DataFrame | None, stored: Data
     floor = stored.agg(F.coalesce(F.max(id_column), F.lit(0)).alias("max_id")).withColumn("side", F.lit(table))
     numbered = assign_ids(winners.select("_row", "_old", F.lit(table).alias("side")), "new_id", floor, ["_old"])
     refused = F.col("new_id").isNull()
-    return written(
+    return cut(
         facts.join(numbered.select("_row", "new_id"), "_row", "left").select(
             "_row", "source_id", "new_id", F.when(~refused, F.col("parent_id")).alias("parent_id"),
             F.when(refused, F.coalesce("_reason", F.lit("UNIQUE"))).alias("reason"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.keys import code_key
 from ledgerflow.model import PAYMENT_METHODS, SCHEMAS, SIDES, STATUS_DOMAIN, TABLES, Ledger
 from ledgerflow.operators.aging import live
-from ledgerflow.operators.lineage import lookup_side, written
+from ledgerflow.operators.lineage import cut, lookup_side
 
 # Columns that may be null.
 NULLABLE = ("contact_name", "email", "phone", "address", "tax_code", "description", "reference_number")
@@ -107,7 +107,7 @@ def table_facts(ledger: Ledger, table: str) -> DataFrame:
 
 def violations(ledger: Ledger) -> DataFrame:
     """One distinct row per (table_name, row_id, rule, column_name)."""
-    facts = written(reduce(DataFrame.unionByName, [table_facts(ledger, table) for table in TABLES]), "ledger-facts")
+    facts = cut(reduce(DataFrame.unionByName, [table_facts(ledger, table) for table in TABLES]), "ledger-facts")
     keyed = facts.filter("key IS NOT NULL")
     owners = keyed.groupBy("target", "key").agg(F.count_if(F.col("rule") == "UNIQUE").alias("owners"))
     wrong = keyed.join(lookup_side(owners.filter("owners <> 1")), ["target", "key"]).filter(

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from ledgerflow.model import SCHEMAS
+from ledgerflow.operators.lineage import cut
 from ledgerflow.plans import publishing
 from ledgerflow.plans.workspace import new_run_dir
 from ledgerflow.sources.ledger_io import write_ledger
@@ -57,3 +58,26 @@ def test_steps_after_a_micro_batch_adapt_to_its_size(spark, tmp_path):
     counts = spark.readStream.schema("id long").parquet(str(source)).groupBy("id").count()
     streams._run_updates(counts, count_parts, str(tmp_path / "checkpoint"))
     assert found == [(50, "true", "false")]
+
+
+def test_a_small_result_is_kept_in_few_parts(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        kept = cut(spark.range(50).groupBy("id").count())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert kept.count() == 50 and kept.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_micro_batches_pick_from_the_stored_ledger_once(spark, tmp_path):
+    plain = new_run_dir(spark, "plain")
+    write_ledger(make_ledger(spark, customers=[customer(1)], ar_invoices=[invoice(7, 1, "2026-01-01", "2026-02-01", 100)]), plain)
+    target, picked = streams.BatchLedger(spark, str(tmp_path / "ledger"), plain), []
+    for number in (8, 9):
+        target.kept("ids", lambda ledger: picked.append(1) or cut(ledger.ar_invoices.select("invoice_id")))
+        rows = spark.createDataFrame([invoice(number, 1, "2026-01-01", "2026-02-01", 100)], SCHEMAS["ar_invoices"])
+        target.store.publish(appended={"ar_invoices": rows})
+    new = target.store.appended_since(target.start)
+    assert picked == [1] and sorted(r.invoice_id for r in new.ar_invoices.collect()) == [8, 9]
+    assert {r.side: r.max_id for r in target.floors("invoices", "invoice_id", new).collect()} == {"AR": 9, "AP": 0}
