@@ -4,12 +4,13 @@ import datetime as dt
 import os
 
 from ledgerflow.model import SCHEMAS
+from ledgerflow.operators import netting
 from ledgerflow.operators.lineage import cut
 from ledgerflow.plans import publishing
 from ledgerflow.plans.workspace import new_run_dir
 from ledgerflow.sources.ledger_io import write_ledger
 from ledgerflow.streaming import jobs as streams
-from tests.conftest import customer, invoice, make_ledger, payment
+from tests.conftest import customer, invoice, make_ledger, payment, supplier
 
 NOW = dt.datetime(2026, 6, 30, 18, 0)
 
@@ -81,3 +82,15 @@ def test_micro_batches_pick_from_the_stored_ledger_once(spark, tmp_path):
     new = target.store.appended_since(target.start)
     assert picked == [1] and sorted(r.invoice_id for r in new.ar_invoices.collect()) == [8, 9]
     assert {r.side: r.max_id for r in target.floors("invoices", "invoice_id", new).collect()} == {"AR": 9, "AP": 0}
+
+
+def test_only_open_invoices_of_companies_on_both_sides_can_be_netted(spark):
+    issued = ("2026-01-01", "2026-02-01", 100)
+    ledger = make_ledger(
+        spark, customers=[customer(1), customer(2, tax="X")], suppliers=[supplier(5)],
+        ar_invoices=[invoice(1, 1, *issued), invoice(2, 1, *issued), invoice(3, 2, *issued)], ap_invoices=[invoice(4, 5, *issued)],
+        ar_payments=[payment(1, 1, "2026-01-05", 10), payment(2, 2, "2026-01-05", 100)],
+    )
+    found = netting.nettable(ledger)
+    assert [r.invoice_id for r in found.ar_invoices.collect()] == [1] and [r.payment_id for r in found.ar_payments.collect()] == [1]
+    assert found.ap_invoices.count() == 1
