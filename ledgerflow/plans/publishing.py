@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ledgerflow.model import AP, AR, SCHEMAS, SIDES, TABLES, Ledger, empty_ledger
 from ledgerflow.operators.lineage import cut
 from ledgerflow.operators import intake, loading, maintenance, netting, settlement
-from ledgerflow.operators.aging import aging
+from ledgerflow.operators.aging import aging, of_partner
 from ledgerflow.plans.jobs import RUN_STAMP, VALUATION_DATE
 from ledgerflow.plans.workspace import new_run_dir
 from ledgerflow.sources.ledger_io import LedgerStore, read_records, read_table
@@ -232,8 +232,8 @@ def netting_before_after(
     after = store.read()
     parts = []
     for side, code in ((AR, customer_code), (AP, supplier_code)):
-        b = aging(before, side, today).filter(code_key(side.partner_code) == code_key(F.lit(code)))
-        a = aging(after, side, today).select(
+        b = aging(of_partner(before, side, code), side, today).filter(code_key(side.partner_code) == code_key(F.lit(code)))
+        a = aging(of_partner(after, side, code), side, today).select(
             "invoice_id",
             F.col("remaining_amount").alias("remaining_after"),
             F.col("aging_bucket").alias("bucket_after"),

@@ -3,8 +3,9 @@
 import datetime as dt
 import os
 
-from ledgerflow.model import SCHEMAS
+from ledgerflow.model import AR, SCHEMAS
 from ledgerflow.operators import netting
+from ledgerflow.operators.aging import of_partner
 from ledgerflow.operators.lineage import cut
 from ledgerflow.plans import publishing
 from ledgerflow.plans.workspace import new_run_dir
@@ -94,3 +95,13 @@ def test_only_open_invoices_of_companies_on_both_sides_can_be_netted(spark):
     found = netting.nettable(ledger)
     assert [r.invoice_id for r in found.ar_invoices.collect()] == [1] and [r.payment_id for r in found.ar_payments.collect()] == [1]
     assert found.ap_invoices.count() == 1
+
+
+def test_one_partner_s_aging_reads_its_own_rows(spark):
+    issued = ("2026-01-01", "2026-02-01", 100)
+    ledger = make_ledger(
+        spark, customers=[customer(1), customer(2)], ar_invoices=[invoice(1, 1, *issued), invoice(2, 2, *issued)],
+        ar_payments=[payment(1, 1, "2026-01-05", 10), payment(2, 2, "2026-01-05", 10)],
+    )
+    own = of_partner(ledger, AR, "cust-002 ")
+    assert [r.invoice_id for r in own.ar_invoices.collect()] == [r.invoice_id for r in own.ar_payments.collect()] == [2]
