@@ -3,7 +3,7 @@
 Parquet does not enforce the database's constraints, so they are checked as
 one job.  One scan of each table turns its rows into narrow facts: the row rules
 it breaks, the unique keys it owns and the parent it refers to.  The facts are
-written once.  Keys owned twice, or referred to but owned by no row, are found by
+written once, with texts as hashes.  Keys owned twice, or referred to but owned by no row, are found by
 counting them; they are normally few, so they are measured and broadcast back
 to the facts, and whole rows are never shuffled.
 """
@@ -48,6 +48,10 @@ UNIQUE = {
     "ar_payments": ("payment_id", "payment_number"),
     "ap_payments": ("payment_id", "payment_number"),
 }
+# Keys that one task counts.
+KEYS_A_TASK = 1 << 20
+# Where keys are looked up.
+TARGETS = [(table, column) for table, columns in UNIQUE.items() for column in columns]
 # Must be > 0, and must be >= 0.
 POSITIVE = ("amount", "total_amount", "amount_paid")
 NON_NEGATIVE = ("tax_amount", "credit_limit")
@@ -83,34 +87,51 @@ def row_rules(table: str) -> list[tuple[str, str, Column]]:
 def table_facts(ledger: Ledger, table: str) -> DataFrame:
     """Broken row rules (without a key), owned unique keys and the reference to a parent.
 
-    Columns: table_name, row_id, rule, column_name, target (the table and
-    column where the key is looked up) and key.
+    Columns: table_name, row_id, rule, column_name, target (number of the table
+    and column where the key is looked up), key (an id, or the hash of a text)
+    and text (empty for ids).
     """
-    def fact(cond: Column, rule: str, column: str, target: str | None = None, key: Column | None = None) -> Column:
+    def fact(cond: Column, rule: str, column: str, target: tuple[str, str] | None = None, key: Column | None = None) -> Column:
+        is_text = target is not None and not target[1].endswith("_id")
         return F.when(cond, F.struct(
-            F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.lit(target).cast("string").alias("target"),
-            (F.lit(None) if key is None else key).cast("string").alias("key"),
+            F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+            F.lit(None if target is None else TARGETS.index(target)).cast("int").alias("target"),
+            (F.lit(None) if key is None else F.xxhash64(key) if is_text else key).cast("long").alias("key"),
+            (key if is_text else F.lit("")).alias("text"),
         ))
 
     facts = [fact(broken, rule, column) for rule, column, broken in row_rules(table)]
     for column in UNIQUE[table]:
         key = key_of(table, column)
-        facts.append(fact(key.isNotNull(), "UNIQUE", column, f"{table}.{column}", key))
+        facts.append(fact(key.isNotNull(), "UNIQUE", column, (table, column), key))
     if table in FOREIGN_KEYS:
         column, parent, parent_key = FOREIGN_KEYS[table]
-        facts.append(fact(F.col(column).isNotNull(), "FOREIGN_KEY", column, f"{parent}.{parent_key}", F.col(column)))
+        facts.append(fact(F.col(column).isNotNull(), "FOREIGN_KEY", column, (parent, parent_key), F.col(column)))
     row_id = SCHEMAS[table].fieldNames()[0]
     return ledger.table(table).select(
         F.lit(table).alias("table_name"), F.col(row_id).alias("row_id"), F.explode(F.array_compact(F.array(*facts))).alias("fact")
     ).select("table_name", "row_id", "fact.*")
 
 
+def by_key(facts: DataFrame) -> DataFrame:
+    """The keys dealt out so that a task counts at most some ``KEYS_A_TASK``, however many there are.
+
+    Nearly every key is owned once, so adding up before the shuffle would only fill memory.
+    """
+    parts = 1 + facts.count() // KEYS_A_TASK
+    return facts.filter("key IS NOT NULL").select("target", "key", "rule").repartition(parts, "target", "key")
+
+
 def violations(ledger: Ledger) -> DataFrame:
     """One distinct row per (table_name, row_id, rule, column_name)."""
     facts = cut(reduce(DataFrame.unionByName, [table_facts(ledger, table) for table in TABLES]), "ledger-facts")
     keyed = facts.filter("key IS NOT NULL")
-    owners = keyed.groupBy("target", "key").agg(F.count_if(F.col("rule") == "UNIQUE").alias("owners"))
-    wrong = keyed.join(lookup_side(owners.filter("owners <> 1")), ["target", "key"]).filter(
+    owns = F.count_if(F.col("rule") == "UNIQUE").alias("owners")
+    suspects = lookup_side(by_key(facts).groupBy("target", "key").agg(owns).filter("owners <> 1").select("target", "key"))
+    # Different texts can share a hash.
+    found = cut(keyed.join(suspects, ["target", "key"]), "ledger-suspects")
+    exact = ["target", "key", "text"]
+    wrong = found.join(found.groupBy(*exact).agg(owns), exact).filter(
         (F.col("rule") == "UNIQUE") == (F.col("owners") > 1)
     )
     columns = ["table_name", "row_id", "rule", "column_name"]

@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 from ledgerflow.model import AR, SCHEMAS
-from ledgerflow.operators import netting
+from ledgerflow.operators import netting, quality
 from ledgerflow.operators.aging import of_partner
 from ledgerflow.operators.lineage import cut
 from ledgerflow.plans import publishing
@@ -105,3 +105,13 @@ def test_one_partner_s_aging_reads_its_own_rows(spark):
     )
     own = of_partner(ledger, AR, "cust-002 ")
     assert [r.invoice_id for r in own.ar_invoices.collect()] == [r.invoice_id for r in own.ar_payments.collect()] == [2]
+
+
+def test_keys_are_counted_in_tasks_of_one_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_A_TASK", 5)
+    issued = ("2026-01-01", "2026-02-01", 100)
+    ledger = make_ledger(spark, customers=[customer(1)], ar_invoices=[invoice(n, 1, *issued, number="N-1" if n < 3 else None) for n in range(1, 21)])
+    facts = quality.table_facts(ledger, "ar_invoices")
+    assert quality.by_key(facts).rdd.getNumPartitions() == 1 + 60 // 5
+    found = {(r.row_id, r.rule, r.column_name) for r in quality.violations(ledger).collect()}
+    assert found == {(1, "UNIQUE", "invoice_number"), (2, "UNIQUE", "invoice_number")}
