@@ -5,7 +5,7 @@ A row is refused for the first rule it breaks.  A refused parent refuses its
 children, and a refused row reserves no code or number.  Accepted rows get new
 ids in the order of their old ones, and references follow their parents' new
 ids.  Only ids, keys and references move between the stages; whole rows are
-shuffled once, to drop repeated ones.
+shuffled once, to meet their new ids, and those whose id is repeated before that.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.model import SCHEMAS, TABLES, Ledger
-from ledgerflow.operators.lineage import cut
+from ledgerflow.operators.lineage import cut, lookup_side
 from ledgerflow.operators.maintenance import apply_defaults, assign_ids
 from ledgerflow.operators.quality import FOREIGN_KEYS, UNIQUE, key_of, row_rules
 
@@ -57,11 +57,10 @@ def load_records(ledger: Ledger, records: dict[str, DataFrame], now: dt.datetime
                 if parent in decided else ledger.table(parent).select(F.col(parent_id).alias("_parent"), F.col(parent_id).alias("parent_id"))
             )
         decisions = decided[table] = _decide(table, rows, parents, ledger.table(table))
-        judged = rows.join(
-            decisions.withColumnsRenamed({"source_id": "_id", "parent_id": "_parent"}), "_row"
-        )
-        accepted[table] = _as_stored(judged.filter("reason IS NULL"), table)
-        refused[table] = judged.filter("reason IS NOT NULL").select(*SCHEMAS[table].fieldNames(), "reason")
+        judged = decisions.withColumnsRenamed({"source_id": "_id", "parent_id": "_parent"})
+        accepted[table] = _as_stored(rows.join(judged.filter("reason IS NULL"), "_row"), table)
+        reasons = lookup_side(judged.filter("reason IS NOT NULL").select("_row", "reason"), materialize=False)
+        refused[table] = rows.join(reasons, "_row").select(*SCHEMAS[table].fieldNames(), "reason")
     columns = ["source_id", "new_id", "parent_id", "reason"]
     named = [rows.select(F.lit(table).alias("table_name"), *columns) for table, rows in decided.items()]
     return Load(accepted, refused, reduce(DataFrame.unionByName, named))
@@ -72,9 +71,13 @@ def _numbered_copies(rows: DataFrame, table: str) -> DataFrame:
     columns = rows.columns
     # Rows without an id are spread by their values.
     place = F.coalesce(F.col(columns[0]), F.xxhash64(*columns))
-    once = rows.withColumn("_place", place).repartition("_place").dropDuplicates(["_place", *columns])
+    placed = rows.withColumn("_place", place)
+    # Few ids come more than once; the other rows stay where they are.
+    again = lookup_side(placed.select("_place").repartition("_place").groupBy("_place").count().filter("count > 1").select("_place"))
+    once = placed.join(again, "_place", "left_semi").repartition("_place").dropDuplicates(["_place", *columns])
     turn = F.row_number().over(Window.partitionBy("_place").orderBy(*columns))
-    return cut(once.withColumn("_turn", turn).drop("_place").withColumn("_row", F.monotonically_increasing_id()), f"given-{table}")
+    turns = placed.join(again, "_place", "left_anti").withColumn("_turn", F.lit(1)).unionByName(once.withColumn("_turn", turn))
+    return cut(turns.drop("_place").withColumn("_row", F.monotonically_increasing_id()), f"given-{table}")
 
 
 def _decide(table: str, rows: DataFrame, parents: DataFrame | None, stored: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 import datetime as dt
 import os
 
-from ledgerflow.model import AR, SCHEMAS
-from ledgerflow.operators import netting, quality
+from ledgerflow.model import AR, SCHEMAS, empty_ledger
+from ledgerflow.operators import loading, netting, quality
 from ledgerflow.operators.aging import of_partner
 from ledgerflow.operators.lineage import cut
 from ledgerflow.plans import publishing
@@ -115,3 +115,15 @@ def test_keys_are_counted_in_tasks_of_one_size(spark, monkeypatch):
     assert quality.by_key(facts).rdd.getNumPartitions() == 1 + 60 // 5
     found = {(r.row_id, r.rule, r.column_name) for r in quality.violations(ledger).collect()}
     assert found == {(1, "UNIQUE", "invoice_number"), (2, "UNIQUE", "invoice_number")}
+
+
+def test_rows_are_not_shuffled_to_find_the_refused_ones(spark):
+    given = make_ledger(spark, customers=[customer(1), customer(2, code="CUST-001")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        refused = loading.load_records(empty_ledger(spark), {"customers": given.customers}, NOW).refused["customers"]
+        assert [r.customer_id for r in refused.collect()] == [2]
+        assert "SortMergeJoin" not in refused._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
