@@ -31,9 +31,10 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    rows, row = _numbered(docs)
-    judged = judge_quality(rows, read_table(spark, location, "labels"), ("doc_id", row))
-    return rows.join(judged.filter("kept").select(row), row, "left_semi").drop(row)
+    """The documents travel with their statistics, so that none needs to be found again by a join."""
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    judged = judge_quality(whole, read_table(spark, location, "labels"), ("doc_id", "document"))
+    return judged.filter("kept").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

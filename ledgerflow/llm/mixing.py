@@ -122,10 +122,12 @@ def training_order(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most_rep
     """The rows of ``docs`` as often as the mix takes them, in training order.
 
     Positions are found on numbered rows without their texts; the texts join
-    them once and are sorted once.
+    them once and are sorted once.  The joined rows are written in between, so
+    that both shuffles never take disk together and the join runs once.
     """
     row = next(name for name in map("_row{}".format, range(len(docs.columns) + 1)) if name not in docs.columns)
     rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
     places = _places(rows, [row], weights, most_repeats)
     times = stage(places.select(f"document.{row}", F.explode("positions").alias(f"{row}_at")), "positions")
-    return rows.join(times, row).orderBy(f"{row}_at", row).select(*docs.columns)
+    taken = stage(rows.join(times, row), "taken-documents")
+    return taken.orderBy(f"{row}_at", row).select(*docs.columns)

@@ -15,6 +15,13 @@ def test_missing_and_repeated_ids_keep_their_own_texts(spark, tmp_path):
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[1], rows[3], rows[4]]))
 
 
+def test_good_documents_are_kept_where_they_are(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words " * 9, "x")], "doc_id long, text string, source string")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    plan = keep_good_quality(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, data_dir):
     pieces = run(spark, f"{data_dir}/sf0.001")
     rows = pieces.select("sequence_id", "offset", "length").collect()

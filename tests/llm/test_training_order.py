@@ -17,3 +17,9 @@ def test_rows_come_as_often_and_in_the_order_that_the_mix_gives(spark):
     taken = [place[r._row].pop(0) for r in got]
     assert taken == sorted(taken) and len(got) == len(expected)
     assert training_order(docs.limit(0)).collect() == []
+
+
+def test_texts_are_joined_before_they_are_sorted(spark):
+    docs = spark.createDataFrame([(1, "some words", "x")], "doc_id long, text string, source string")
+    plan = training_order(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
