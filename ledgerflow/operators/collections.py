@@ -20,12 +20,17 @@ def _sum(value: Column) -> Column:
     return F.coalesce(F.sum(value), F.lit(0)).cast(TOTAL)
 
 
-def _payments_by_invoice(ledger: Ledger) -> DataFrame:
-    """Live customer payments, copies once, laid out by invoice for what follows."""
+# Invoices and payments that one task of the bucket migration sums up.
+ROWS_A_TASK = 1 << 18
+
+
+def _payments_by_invoice(ledger: Ledger, parts: int | None = None) -> DataFrame:
+    """Live customer payments, copies once, laid out by invoice for what follows,
+    in as many parts as Spark chooses if ``parts`` is not given."""
     return (
         live(ledger.ar_payments)
         .select("invoice_id", "payment_id", "payment_number", "payment_date", "amount_paid")
-        .repartition("invoice_id")
+        .repartition(*([parts] if parts else []), "invoice_id")
         .dropDuplicates(["invoice_id", "payment_id"])
     )
 
@@ -99,16 +104,20 @@ def bucket_migration(ledger: Ledger, from_month: dt.date, to_month: dt.date) ->
     """Number and balance of invoices by aging bucket at a month end and at the one before.
 
     One pass sums each invoice's payments up to every month end; the moves are
-    then counted where the invoice is, and only the counts are shuffled.
+    then counted where the invoice is, and only the counts are shuffled.  An
+    invoice's sums are many times wider than its payments, so they are never
+    broadcast, and a task's share of invoices does not grow with the ledger.
     """
     ends = month_ends(from_month, to_month)
+    parts = 1 + (ledger.ar_invoices.count() + ledger.ar_payments.count()) // ROWS_A_TASK
     up_to = [F.sum(F.when(F.col("payment_date") <= date_lit(e), F.col("amount_paid"))) for e in ends]
-    paid = _payments_by_invoice(ledger).groupBy("invoice_id").agg(F.array(*up_to).alias("paid"))
+    paid = _payments_by_invoice(ledger, parts).groupBy("invoice_id").agg(F.array(*up_to).alias("paid"))
     invoices = _live_invoices(ledger).filter(F.col("invoice_date") <= date_lit(ends[-1]))
     dates = F.array(*map(date_lit, ends))
     moves = (
         invoices.select("invoice_id", "invoice_date", "due_date", "total_amount")
-        .join(paid, "invoice_id", "left")
+        .repartition(parts, "invoice_id")
+        .join(paid.hint("merge"), "invoice_id", "left")
         .select("*", F.explode(F.sequence(F.lit(1), F.lit(len(ends) - 1))).alias("n"))
         .withColumns({"month_end": F.get(dates, F.col("n")), "before": F.get(dates, F.col("n") - 1)})
         .filter(F.col("invoice_date") <= F.col("month_end"))
