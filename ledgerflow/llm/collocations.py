@@ -1,7 +1,13 @@
 """Collocations: phrases of two to four words that stand together more than apart.
 
+A phrase is never more frequent than the pairs of words in it.  So a first pass
+finds which pairs may be frequent enough, by adding up hashes of all pairs, and
+keeps them as a table of bits of limited size.  Pairs that share a bit with a
+frequent one cost time but change no result.
+
 Counting uses a shallow trie of word numbers with hash containers below it.
-Every task slides a window of four words over its texts and counts the windows;
+Every task slides a window of four words over its texts, ends it before the first
+rare pair, and counts the windows;
 a container covers a range of two-word prefixes and bursts into two when it
 grows too large.  When there is no more room, the largest languages' subtrees
 are spilled as sorted runs, cut by prefix into as many parts as there are
@@ -17,9 +23,9 @@ gives an empty result.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,31 +49,76 @@ TRIE_WINDOWS = 750_000
 MERGED_BYTES = 10 << 20
 GATHERED_ROWS = 800_000
 
+# Pairs whose hashes are added up at once, bits in a row of the table of frequent pairs, and most rows (16 MB).
+GATHERED_PAIRS = 3_000_000
+ROW_BITS = 1 << 15
+MOST_ROWS = 1 << 12
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+PAIRS_SCHEMA = "part int, n int, pairs binary"
+BITS_SCHEMA = "place int, bits binary"
 RUN_SCHEMA = "part int, lang string, rows long, id_bytes int, bytes long, run binary"
 COUNT_SCHEMA = "lang string, phrase string, words int, n long"
 
 
-class Trie:
-    """Counts windows of four words of one language; 0 stands for no further word."""
+class Words:
+    """Numbers words as they appear, with a hash of each; 0 stands for a break."""
 
     def __init__(self) -> None:
-        self.numbers: dict[bytes, int] = {b".": 0}
+        self.numbers: dict[bytes, int] = defaultdict(count().__next__)
+        self.marks = np.zeros(self.numbers[b"."] + 1, np.uint64)
+
+    def read(self, text: bytes) -> np.ndarray:
+        """The numbers of the words of a text whose breaks are full stops."""
+        words = text.replace(b".", b" . ").split()
+        ids = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        new = islice(self.numbers, len(self.marks), None)
+        marks = np.fromiter(map(xxhash.xxh64_intdigest, new), np.uint64, len(self.numbers) - len(self.marks))
+        self.marks = np.concatenate([self.marks, marks])
+        return ids
+
+    def pairs(self, lang: str, ids: np.ndarray) -> np.ndarray:
+        """A hash of each word with the one after it."""
+        marks = self.marks[ids]
+        return ((marks[:-1] ^ np.uint64(xxhash.xxh64_intdigest(lang))) * _MIX ^ marks[1:]) * _MIX
+
+
+class Trie:
+    """Counts windows of four words of one language; 0 stands for no further word.
+
+    ``frequent`` has a bit for each hash of a pair, by its upper bits; windows end
+    before pairs without one.
+    """
+
+    def __init__(self, lang: str = "", frequent: np.ndarray | None = None) -> None:
+        self.lang, self.frequent = lang, frequent
+        self.words = Words()
+        self.alone = np.zeros(1, np.int64)  # how often each word was a window of its own
         self.starts = np.zeros(1, np.uint64)  # the first prefix of each container
         self.containers: list[Counter] = [Counter()]
         self.size = 0
 
     def add(self, text: bytes) -> None:
         """Counts the windows of a text whose breaks are full stops."""
-        numbers = self.numbers
-        words = text.replace(b".", b" . ").split()
-        ids = np.zeros(len(words) + WIDTH - 1, ">u4")
-        ids[: len(words)] = [numbers.setdefault(word, len(numbers)) for word in words]
-        windows = np.zeros((len(words), WIDTH), ">u4")
-        for place in range(WIDTH):
-            windows[:, place] = ids[place : len(words) + place]
-            if place:
-                windows[:, place] *= windows[:, place - 1] > 0
-        windows = windows[windows[:, 0] > 0]
+        known = len(self.words.marks)
+        ids = self.words.read(text)
+        self.size += len(self.words.marks) - known
+        go_on = np.zeros(len(ids) + WIDTH - 1, bool)  # whether the next word may follow in a window
+        go_on[: max(len(ids) - 1, 0)] = (ids[:-1] > 0) & (ids[1:] > 0)
+        if self.frequent is not None and len(ids) > 1:
+            places = self.words.pairs(self.lang, ids) >> np.uint64(65 - len(self.frequent).bit_length() - 3)
+            go_on[: len(ids) - 1] &= self.frequent[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1 > 0
+        alone = ids[~go_on[: len(ids)]]
+        self.alone = np.pad(self.alone, (0, len(self.words.marks) - len(self.alone)))
+        self.alone += np.bincount(alone, minlength=len(self.alone))
+        begins = np.flatnonzero(go_on)
+        ids = np.concatenate([ids, np.zeros(WIDTH, np.int64)])
+        windows = np.zeros((len(begins), WIDTH), ">u4")
+        windows[:, 0] = ids[begins]
+        reaches = np.ones(len(begins), bool)
+        for place in range(1, WIDTH):
+            reaches &= go_on[begins + place - 1]
+            windows[:, place] = ids[begins + place] * reaches
         home = np.searchsorted(self.starts, _prefixes(windows), "right") - 1
         order = np.argsort(home, kind="stable")
         keys = np.ascontiguousarray(windows[order]).view("V16").ravel().tolist()
@@ -101,14 +152,18 @@ class Trie:
         """Empties the trie: its words in order, then the windows as places in that
         list plus one, and their counts."""
         taken = self.containers
-        counts = np.fromiter(chain.from_iterable(c.values() for c in taken), np.int64)
-        names = list(self.numbers)
-        used, windows = np.unique(np.concatenate([_windows(c) for c in taken]), return_inverse=True)
+        self.alone[0] = 0
+        alone = np.flatnonzero(self.alone)
+        single = np.zeros((len(alone), WIDTH), ">u4")
+        single[:, 0] = alone
+        counts = np.concatenate([self.alone[alone], np.fromiter(chain.from_iterable(c.values() for c in taken), np.int64)])
+        names = list(self.words.numbers)
+        used, windows = np.unique(np.concatenate([single, *map(_windows, taken)]), return_inverse=True)
         words = [names[number] for number in used.tolist() if number]
         order = sorted(range(len(words)), key=words.__getitem__)
         ranks = np.zeros(len(used), np.int32)
         ranks[np.array(order, np.int64) + len(used) - len(words)] = np.arange(1, len(words) + 1)
-        self.__init__()
+        self.__init__(self.lang, self.frequent)
         return [words[place] for place in order], ranks[windows.reshape(-1, WIDTH)], counts
 
 
@@ -147,7 +202,7 @@ def _runs(lang: str, words: list[bytes], windows: np.ndarray, counts: np.ndarray
     marks = np.array([0] + [xxhash.xxh64_intdigest(word) for word in words], np.uint64)
     mixed = np.full(len(windows), xxhash.xxh64_intdigest(lang), np.uint64)
     for place in range(3):
-        mixed = (mixed ^ marks[windows[:, place]]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ marks[windows[:, place]]) * _MIX
     part = ((mixed >> np.uint64(33)) % np.uint64(parts)).astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
     windows, counts = windows[order], counts[order]
@@ -209,6 +264,92 @@ def _steps(text: bytes) -> Iterator[bytes]:
     yield text[begin:]
 
 
+def _queued(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Texts of one language at a time, joined by breaks to a length worth a step."""
+    waiting: dict[str, list[bytes]] = {}
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), _values(batch["text"])):
+            queue = waiting.setdefault(lang, [])
+            for step in _steps(text.translate(_PLAIN)):
+                queue.append(step)
+                if sum(map(len, queue)) >= STEP_BYTES // 4:
+                    yield lang, b".".join(queue)
+                    queue.clear()
+    for lang, queue in waiting.items():
+        yield lang, b".".join(queue)
+
+
+def _summed_pairs(pairs: np.ndarray, most: int) -> np.ndarray:
+    """Sorted pairs, each once, with the sums of their counts, none above ``most``.
+
+    A pair is the upper 48 bits of its hash and a count in the lower 16.
+    """
+    pairs = np.sort(pairs)
+    hashes = pairs >> np.uint64(16)
+    firsts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(pairs)])
+    sums = np.add.reduceat(pairs & np.uint64(0xFFFF), firsts) if len(pairs) else pairs
+    return hashes[firsts] << np.uint64(16) | np.minimum(sums, np.uint64(most))
+
+
+def frequent_pairs(texts: DataFrame, size: int, least: int) -> np.ndarray:
+    """A bit for each hash of a pair of words, by its upper bits: set for all pairs that
+    occur at least ``least`` times in a language of ``texts`` and for few others."""
+    rows = min(MOST_ROWS, 1 << (size // 8 // ROW_BITS).bit_length())
+    parts = min(rows, 1 + size // MERGED_BYTES)
+    most = min(least, 0xFFFF)
+    row_shift = np.uint64(65 - rows.bit_length())
+
+    def row_of(pairs: np.ndarray) -> np.ndarray:
+        return (pairs >> np.uint64(1) >> (row_shift - np.uint64(1))).astype(np.int64)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, found, gathered = Words(), [], 0
+
+        def runs() -> Iterator[pa.RecordBatch]:
+            pairs = _summed_pairs(np.concatenate(found), most)
+            cuts = np.searchsorted(row_of(pairs) * parts // rows, np.arange(parts + 1)).tolist()
+            yield _batch([
+                (part, end - begin, pa.compress(_planes(pairs[begin:end]), "zstd", asbytes=True))
+                for part, (begin, end) in enumerate(zip(cuts[:-1], cuts[1:])) if begin < end
+            ], PAIRS_SCHEMA)
+
+        for lang, text in _queued(batches):
+            ids = words.read(text)
+            hashes = words.pairs(lang, ids)[(ids[:-1] > 0) & (ids[1:] > 0)]
+            found.append(hashes & ~np.uint64(0xFFFF) | np.uint64(1))
+            gathered += len(hashes)
+            if gathered > GATHERED_PAIRS:
+                yield from runs()
+                words, found, gathered = Words(), [], 0
+        if gathered:
+            yield from runs()
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, gathered, limit = [np.zeros(0, np.uint64)], 0, GATHERED_PAIRS
+        for batch in batches:
+            for _, n, run in zip(*map(_values, batch.columns)):
+                found.append(_from_planes(pa.decompress(run, 8 * n, "zstd", asbytes=True), "<u8", n))
+                gathered += n
+                if gathered > limit:
+                    found = [_summed_pairs(np.concatenate(found), most)]
+                    gathered = len(found[0])
+                    limit = max(GATHERED_PAIRS, 2 * gathered)
+        pairs = _summed_pairs(np.concatenate(found), most)
+        pairs = pairs[pairs & np.uint64(0xFFFF) >= most]
+        row = row_of(pairs)
+        places = (pairs >> (row_shift - np.uint64(15))).astype(np.int64) % ROW_BITS
+        for number in np.unique(row).tolist():
+            bits = np.zeros(ROW_BITS, bool)
+            bits[places[row == number]] = True
+            yield _batch([(number, np.packbits(bits, bitorder="little").tobytes())], BITS_SCHEMA)
+
+    counted = texts.mapInArrow(add_up, PAIRS_SCHEMA).repartitionById(int(parts), "part").mapInArrow(set_bits, BITS_SCHEMA)
+    table = np.zeros((rows, ROW_BITS // 8), np.uint8)
+    for place, bits in stage(counted, "frequent-pairs").collect():
+        table[place] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
+
+
 def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     """How often each phrase of one to four words occurs in each language of ``docs``
     (columns ``text``, ``lang``), if at least ``least`` times.
@@ -218,10 +359,13 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // MERGED_BYTES
+    texts = docs.select(
+        F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").cast("binary").alias("text")
+    ).filter("text IS NOT NULL")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(texts, size, least))
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, Trie] = {}
-        waiting: dict[str, list[bytes]] = {}
 
         def spilled(keep: int) -> Iterator[pa.RecordBatch]:
             """The largest tries, until ``keep`` windows stay in the others."""
@@ -229,19 +373,12 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
                 if trie.size and sum(t.size for t in tries.values()) > keep:
                     yield _batch(list(_runs(lang, *trie.spill(), parts)), RUN_SCHEMA)
 
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), _values(batch["text"])):
-                trie = tries.setdefault(lang, Trie())
-                queue = waiting.setdefault(lang, [])
-                for step in _steps(text.translate(_PLAIN)):
-                    queue.append(step)
-                    if sum(map(len, queue)) >= STEP_BYTES // 4:
-                        trie.add(b".".join(queue))
-                        queue.clear()
-                        if sum(t.size for t in tries.values()) > TRIE_WINDOWS:
-                            yield from spilled(TRIE_WINDOWS // 2)
-        for lang, queue in waiting.items():
-            tries[lang].add(b".".join(queue))
+        for lang, text in _queued(batches):
+            if lang not in tries:
+                tries[lang] = Trie(lang, frequent.value)
+            tries[lang].add(text)
+            if sum(t.size for t in tries.values()) > TRIE_WINDOWS:
+                yield from spilled(TRIE_WINDOWS // 2)
         yield from spilled(0)
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,9 +396,6 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
             words, windows, counts = _merged(found)
             yield _batch(list(_frequent(lang, words, windows, counts, least)), COUNT_SCHEMA)
 
-    texts = docs.select(
-        F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").cast("binary").alias("text")
-    ).filter("text IS NOT NULL")
     return texts.mapInArrow(count_windows, RUN_SCHEMA).repartitionById(int(parts), "part").mapInArrow(merge_runs, COUNT_SCHEMA)
 
 

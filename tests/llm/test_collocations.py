@@ -81,3 +81,18 @@ def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     monkeypatch.setattr(module, "phrase_counts", lambda docs, least: spark.createDataFrame(rows, module.COUNT_SCHEMA))
     (row,) = collocations(spark.createDataFrame([], SCHEMA)).collect()
     assert row.score == 2_000_000 * big // (3 * big + 1)
+
+
+def test_windows_end_before_rare_pairs(spark):
+    """Made-up texts where one phrase is frequent and all other pairs are rare."""
+    rng = random.Random(7)
+    rows = [(i, " ".join(["new york city", *(f"w{rng.randrange(10**6)}" for _ in range(50))]), "en", 0) for i in range(40)]
+    texts = spark.createDataFrame(rows, SCHEMA).selectExpr("lang", "CAST(text AS BINARY) text")
+    trie = Trie("en", module.frequent_pairs(texts, 20_000, 30))
+    for _, text, _, _ in rows:
+        trie.add(text.encode())
+    names, windows, counts = trie.spill()
+    longer = {b" ".join(names[rank - 1] for rank in window if rank): n
+              for window, n in zip(windows.tolist(), counts.tolist()) if window[1]}
+    assert longer[b"new york city"] == longer[b"york city"] == 40
+    assert len(longer) < 50 and counts.sum() == 40 * 53
